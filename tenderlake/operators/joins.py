@@ -1,0 +1,26 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may have to be shipped whole to every task (a dimension, a count table).
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is an action on a side that is small by design (a dimension or a per-group
+    summary); past the bound the join falls back to a shuffle join, which AQE may still
+    turn into a broadcast from runtime sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a fact-sized ``left`` with a dimension-sized ``right``, broadcasting ``right`` when small."""
+    return left.join(broadcast_if_small(right, max_rows), on=on, how=how)
