@@ -132,10 +132,11 @@ FROM cleaned""",
 )
 
 FLAG_SHARES_SQL = with_views(
-    """SELECT flag_name, count(*) FILTER (WHERE v) AS true_count, coalesce(count(*) FILTER (WHERE v) / NULLIF(count(*), 0), 0.0) AS share
-FROM (UNPIVOT INCLUDE NULLS (SELECT DIRIGIDO_MIPYMES, DIRIGIDO_MIPYMES_MUJERES, COMPRA_VERDE, COMPRA_CONJUNTA FROM cleaned)
-      ON DIRIGIDO_MIPYMES, DIRIGIDO_MIPYMES_MUJERES, COMPRA_VERDE, COMPRA_CONJUNTA INTO NAME flag_name VALUE v) AS u
-GROUP BY flag_name""",
+    "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS flag_name, count(*) FILTER (WHERE {c}) AS true_count,
+  coalesce(count(*) FILTER (WHERE {c}) / NULLIF(count(*), 0), 0.0) AS share FROM cleaned"""
+        for c in preset.FLAG_COLUMNS
+    ),
     **_clean,
 )
 

@@ -229,11 +229,12 @@ _raw = {"raw": RAW_RECORDS_SQL}
 _clean = {"cleaned": CLEANED_RECORDS_SQL}
 
 COLUMN_PROFILE_SQL = with_views(
-    """SELECT column_name, 'string' AS data_type, count(v) AS non_null,
-  CAST(round_even(100.0 * (count(*) - count(v)) / NULLIF(count(*), 0), 2) AS DOUBLE) AS null_pct,
-  count(DISTINCT v) AS distinct_values
-FROM (UNPIVOT INCLUDE NULLS raw ON COLUMNS(*) INTO NAME column_name VALUE v) AS u
-GROUP BY column_name""",
+    "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, 'string' AS data_type, count({c}) AS non_null,
+  CAST(round_even(100.0 * (count(*) - count({c})) / NULLIF(count(*), 0), 2) AS DOUBLE) AS null_pct,
+  count(DISTINCT {c}) AS distinct_values FROM raw"""
+        for c in preset.SOURCE_COLUMNS
+    ),
     **_raw,
 )
 
