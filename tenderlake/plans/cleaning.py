@@ -286,3 +286,5 @@ UNION ALL SELECT 'wh_fact', count(*) FROM wh_fact
 UNION ALL SELECT 'wh_unit', count(*) FROM wh_unit
 UNION ALL SELECT 'wh_modality', count(*) FROM wh_modality
 UNION ALL SELECT 'wh_status', count(*) FROM wh_status"""
+
+SOURCE_CONTRACT_CHECK_SQL = "SELECT * FROM (VALUES " + ", ".join(f"('{c}', true)" for c in preset.SOURCE_COLUMNS) + ") AS t(column_name, present)"

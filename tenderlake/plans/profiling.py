@@ -309,3 +309,9 @@ SMALL_BUSINESS_BY_UNIT_SQL = with_views(
 FROM cleaned WHERE CODIGO_UNIDAD_COMPRA IS NOT NULL GROUP BY 1""",
     **_clean,
 )
+
+DATASET_OVERVIEW_SQL = (
+    "SELECT count(*) AS row_count, CAST(18 AS INTEGER) AS column_count, ["
+    + ", ".join(f"'{c}'" for c in preset.SOURCE_COLUMNS)
+    + "] AS column_names FROM procurement_raw"
+)

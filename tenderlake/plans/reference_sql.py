@@ -49,17 +49,18 @@ def amount_sql(c: str = preset.AMOUNT) -> str:
     return _parsed_column(c).rsplit(" AS ", 1)[0]
 
 
-def raw_records_sql(table: str = "procurement_raw") -> str:
-    """Every source column as text, exact missing-value tokens as null."""
+def raw_records_sql(table: str = "procurement_raw", keep: tuple[str, ...] = ()) -> str:
+    """Every source column as text, exact missing-value tokens as null; ``keep`` passes through."""
     cols = ",\n  ".join(
-        f"CASE WHEN CAST({c} AS VARCHAR) IN ({_TOKENS}) THEN NULL ELSE CAST({c} AS VARCHAR) END AS {c}" for c in preset.SOURCE_COLUMNS
+        [f"CASE WHEN CAST({c} AS VARCHAR) IN ({_TOKENS}) THEN NULL ELSE CAST({c} AS VARCHAR) END AS {c}" for c in preset.SOURCE_COLUMNS]
+        + list(keep)
     )
     return f"SELECT\n  {cols}\nFROM {table}"
 
 
-def parsed_records_sql(source: str) -> str:
+def parsed_records_sql(source: str, keep: tuple[str, ...] = ()) -> str:
     """Raw records from ``source`` typed as cleaning types them, calendar parts added."""
-    cols = ",\n  ".join(_parsed_column(c) for c in preset.SOURCE_COLUMNS)
+    cols = ",\n  ".join([_parsed_column(c) for c in preset.SOURCE_COLUMNS] + list(keep))
     return (
         f"SELECT *, CAST(year({preset.PUBLISHED}) AS INTEGER) AS YEAR, CAST(month({preset.PUBLISHED}) AS INTEGER) AS MONTH, "
         f"CAST(quarter({preset.PUBLISHED}) AS INTEGER) AS QUARTER FROM (SELECT\n  {cols}\nFROM {source}) AS p"
@@ -84,6 +85,13 @@ def _staging_column(c: str) -> str:
     return f"NULLIF({c}, '') AS {c}"
 
 
+# Cleaned delta records, with their extraction stamp.
+CLEANED_DELTA_SQL = (
+    "SELECT * FROM ("
+    + parsed_records_sql(f"({raw_records_sql('procurement_delta', (preset.EXTRACTED_AT,))}) AS r", (preset.EXTRACTED_AT,))
+    + f") AS c WHERE {_VALID}"
+)
+
 # Staging rows: cleaned records with '' as null and amounts in cents.
 STAGING_ROWS_SQL = "SELECT " + ", ".join(_staging_column(c) for c in preset.PROCESSED_COLUMNS) + f" FROM ({CLEANED_RECORDS_SQL}) AS s"
 
