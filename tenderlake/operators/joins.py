@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def side(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` marked for broadcast when a size check proved it small."""
+    return F.broadcast(df) if small else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
@@ -16,9 +26,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     summary); past the bound the join falls back to a shuffle join, which AQE may still
     turn into a broadcast from runtime sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return side(df, fits_broadcast(df, max_rows))
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -76,7 +76,8 @@ def _distributed_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    # Materialise once so that row numbers and the counts computed from them agree.
+    # Materialise once: the range boundaries come from a sample, and the counts and the
+    # row numbers must be computed over the same cut.
     ordered = materialize(ordered)
     stats = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n_part"), F.min("_mid").alias("_first"))
     grp = Window.partitionBy(*by)

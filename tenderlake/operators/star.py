@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from .joins import broadcast_if_small
-from .keys import number_rows
+from .joins import BROADCAST_ROWS, broadcast_if_small, side
+from .keys import number_rows, number_unique
 
 
 class UnmappedKeyError(RuntimeError):
@@ -55,7 +55,7 @@ def unit_dimension(staging: DataFrame) -> DataFrame:
         .agg(F.max(F.coalesce(F.col(preset.UNIT_NAME), F.lit(preset.UNSPECIFIED))).alias("Unit_Name"))
         .select("Unit_Code", F.substring("Unit_Name", 1, preset.UNIT_NAME_MAX_CHARS).alias("Unit_Name"))
     )
-    return number_rows(names, ["Unit_Code"], "Unit_Key", key_type="int").select("Unit_Key", "Unit_Code", "Unit_Name")
+    return number_unique(names, ["Unit_Code"], "Unit_Key", key_type="int").select("Unit_Key", "Unit_Code", "Unit_Name")
 
 
 def modality_dimension(staging: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def modality_dimension(staging: DataFrame) -> DataFrame:
         modality_name(F.col(preset.MODALITY)).alias("Modality_Name"),
         exception_type(F.col(preset.EXCEPTION_TYPE)).alias("Exception_Type"),
     ).distinct()
-    return number_rows(pairs, ["Modality_Name", "Exception_Type"], "Modality_Key", key_type="int").select(
+    return number_unique(pairs, ["Modality_Name", "Exception_Type"], "Modality_Key", key_type="int").select(
         "Modality_Key", "Modality_Name", "Exception_Type"
     )
 
@@ -72,7 +72,7 @@ def modality_dimension(staging: DataFrame) -> DataFrame:
 def status_dimension(staging: DataFrame) -> DataFrame:
     """One row per distinct normalised status."""
     names = staging.select(status_name(F.col(preset.STATUS)).alias("Status_Name")).distinct()
-    return number_rows(names, ["Status_Name"], "Status_Key", key_type="int").select("Status_Key", "Status_Name")
+    return number_unique(names, ["Status_Name"], "Status_Key", key_type="int").select("Status_Key", "Status_Name")
 
 
 def unmapped_units(staging: DataFrame, units: DataFrame) -> DataFrame:
@@ -111,13 +111,13 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_rows(staging: DataFrame, units: DataFrame, modalities: DataFrame, statuses: DataFrame) -> DataFrame:
+def fact_rows(staging: DataFrame, dims: "Dimensions") -> DataFrame:
     """Fact rows without their ID: staging rows with a unit code and a process code, natural
-    keys swapped for surrogate keys through three broadcast equi-joins."""
+    keys swapped for surrogate keys through three equi-joins, broadcast when checked small."""
     s = staging.where(F.col(preset.UNIT_CODE).isNotNull() & F.col(preset.CODE).isNotNull())
-    u = broadcast_if_small(units.select(F.col("Unit_Code").alias("_uc"), "Unit_Key"))
-    m = broadcast_if_small(modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), "Modality_Key"))
-    st = broadcast_if_small(statuses.select(F.col("Status_Name").alias("_sn"), "Status_Key"))
+    u = side(dims.units.select(F.col("Unit_Code").alias("_uc"), "Unit_Key"), dims.small)
+    m = side(dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), "Modality_Key"), dims.small)
+    st = side(dims.statuses.select(F.col("Status_Name").alias("_sn"), "Status_Key"), dims.small)
     joined = (
         s.join(u, s[preset.UNIT_CODE] == u["_uc"], "inner")
         .join(m, (modality_name(s[preset.MODALITY]) == m["_mn"]) & (exception_type(s[preset.EXCEPTION_TYPE]) == m["_et"]), "inner")
@@ -139,19 +139,39 @@ def fact_rows(staging: DataFrame, units: DataFrame, modalities: DataFrame, statu
     )
 
 
-def fact_table(staging: DataFrame, units: DataFrame, modalities: DataFrame, statuses: DataFrame) -> DataFrame:
+def fact_table(staging: DataFrame, dims: "Dimensions") -> DataFrame:
     """The fact with dense, repeatable IDs numbered in (process code, other columns) order."""
-    rows = fact_rows(staging, units, modalities, statuses)
+    rows = fact_rows(staging, dims)
     order = [c for c in FACT_COLUMNS if c != "Fact_ID"]
     return number_rows(rows, order, "Fact_ID").select(*FACT_COLUMNS)
 
 
+@dataclass
+class Dimensions:
+    """The three dimensions, persisted, and whether all passed the broadcast size check."""
+
+    units: DataFrame
+    modalities: DataFrame
+    statuses: DataFrame
+    small: bool
+
+
+def dimensions(staging: DataFrame) -> Dimensions:
+    """Build and persist the dimensions; one size check each, which also materialises them."""
+    units = unit_dimension(staging).persist()
+    modalities = modality_dimension(staging).persist()
+    statuses = status_dimension(staging).persist()
+    small = all(d.count() <= BROADCAST_ROWS for d in (units, modalities, statuses))
+    return Dimensions(units, modalities, statuses, small)
+
+
 @dataclass
 class Star:
     units: DataFrame
     modalities: DataFrame
     statuses: DataFrame
     fact: DataFrame
+    dims: Dimensions
 
 
 @dataclass
@@ -165,11 +185,11 @@ class GuardReport:
         return not (self.unmapped_units or self.unmapped_modalities or self.unmapped_statuses)
 
 
-def guard(staging: DataFrame, units: DataFrame, modalities: DataFrame, statuses: DataFrame) -> GuardReport:
+def guard(staging: DataFrame, dims: Dimensions) -> GuardReport:
     """Count staging rows each dimension cannot map, in one pass over staging."""
-    uk = broadcast_if_small(units.select(F.col("Unit_Code").alias("_uc"), F.lit(True).alias("_u")))
-    mk = broadcast_if_small(modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), F.lit(True).alias("_m")))
-    sk = broadcast_if_small(statuses.select(F.col("Status_Name").alias("_sn"), F.lit(True).alias("_s")))
+    uk = side(dims.units.select(F.col("Unit_Code").alias("_uc"), F.lit(True).alias("_u")), dims.small)
+    mk = side(dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), F.lit(True).alias("_m")), dims.small)
+    sk = side(dims.statuses.select(F.col("Status_Name").alias("_sn"), F.lit(True).alias("_s")), dims.small)
     j = (
         staging.join(uk, staging[preset.UNIT_CODE] == uk["_uc"], "left")
         .join(mk, (modality_name(staging[preset.MODALITY]) == mk["_mn"]) & (exception_type(staging[preset.EXCEPTION_TYPE]) == mk["_et"]), "left")
@@ -192,8 +212,6 @@ def require_mapped(report: GuardReport) -> None:
 
 
 def build_star(staging: DataFrame) -> Star:
-    """The three dimensions and the fact, each materialised once by its key numbering."""
-    units = unit_dimension(staging)
-    modalities = modality_dimension(staging)
-    statuses = status_dimension(staging)
-    return Star(units, modalities, statuses, fact_table(staging, units, modalities, statuses))
+    """The three dimensions (persisted) and the fact (lazy, written once by the caller)."""
+    dims = dimensions(staging)
+    return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims), dims)

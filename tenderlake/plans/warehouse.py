@@ -74,8 +74,8 @@ def new_warehouse(spark: SparkSession, prefix: str = "procurement") -> Warehouse
     return create_tables(spark, name, f"{shared_dir(spark)}/warehouse/{name}")
 
 
-def _replace(wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Write ``df`` as the table's new contents in a new folder, then repoint the table.
+def _write_version(wh: Warehouse, name: str, df: DataFrame) -> str:
+    """Write ``df`` as a new, not yet visible version of a table; returns its folder.
 
     The fact is written clustered by year within each file, so Parquet row-group statistics
     let a filter on the year skip the other years' rows.
@@ -86,10 +86,20 @@ def _replace(wh: Warehouse, name: str, df: DataFrame) -> None:
     if name == preset.FACT_TABLE:
         out = out.sortWithinPartitions("Year", "Month")
     out.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _point(wh: Warehouse, name: str, path: str) -> None:
+    """Make ``path`` the table's contents (a catalog change; the data is already written)."""
     wh.spark.sql(f"ALTER TABLE {wh.table(name)} SET LOCATION '{path}'")
     wh.spark.catalog.refreshTable(wh.table(name))
 
 
+def _replace(wh: Warehouse, name: str, df: DataFrame) -> None:
+    """Write ``df`` as the table's new contents in a new folder, then repoint the table."""
+    _point(wh, name, _write_version(wh, name, df))
+
+
 @dataclass
 class LoadCounts:
     existing_rows: int
@@ -140,27 +150,40 @@ def refresh_star(wh: Warehouse, strict: bool = False) -> RefreshResult:
 
     Unmapped natural keys are counted first. With ``strict`` any unmapped row raises (50001,
     50002 or 50003) before anything is written; otherwise those rows are reported and left
-    out of the fact. The new star is audited against the declared constraints, and only then
-    are the four tables repointed to their new contents.
+    out of the fact. The new star is written to new folders and audited there against the
+    declared constraints; only then are the four tables repointed to them, so a failure at
+    any point leaves the previous star as it was.
     """
     staging = wh.read(preset.STAGING_TABLE)
     star = st.build_star(staging)
-    report = st.guard(staging, star.units, star.modalities, star.statuses)
+    report = st.guard(staging, star.dims)
     if strict:
         st.require_mapped(report)
     elif not report.clean:
         log.warning("staging rows left out of the fact: %s", report)
+    written = {
+        name: _write_version(wh, name, df)
+        for name, df in (
+            (preset.UNIT_TABLE, star.units),
+            (preset.MODALITY_TABLE, star.modalities),
+            (preset.STATUS_TABLE, star.statuses),
+            (preset.FACT_TABLE, star.fact),
+        )
+    }
+    read = {name: wh.spark.read.parquet(path) for name, path in written.items()}
     audit = audit_constraints(
-        {"wh_unit": star.units, "wh_modality": star.modalities, "wh_status": star.statuses, "wh_fact": star.fact}
+        {
+            "wh_unit": read[preset.UNIT_TABLE],
+            "wh_modality": read[preset.MODALITY_TABLE],
+            "wh_status": read[preset.STATUS_TABLE],
+            "wh_fact": read[preset.FACT_TABLE],
+        }
     )
     require_no_violations(audit)
-    for name, df in (
-        (preset.UNIT_TABLE, star.units),
-        (preset.MODALITY_TABLE, star.modalities),
-        (preset.STATUS_TABLE, star.statuses),
-        (preset.FACT_TABLE, star.fact),
-    ):
-        _replace(wh, name, df)
+    for name, path in written.items():
+        _point(wh, name, path)
+    for d in (star.units, star.modalities, star.statuses):
+        d.unpersist()
     rows = wh.count(preset.FACT_TABLE)
     log.info("fact rows: %d", rows)
     return RefreshResult(report, rows)
