@@ -30,20 +30,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. When that is unset and
-    the session runs in local mode, a fresh scratch folder is created and recorded as the
-    session's checkpoint folder; on a cluster an unset folder is an error, because a
-    machine-local folder is not visible to other executors.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or one already given to
+    ``SparkContext.setCheckpointDir``). When neither is set and the session runs in local
+    mode, a fresh scratch folder becomes the checkpoint folder; on a cluster that is an
+    error, because a machine-local folder is not visible to other executors.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tenderlake-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -64,7 +64,7 @@ def validate_target_schema(spark: SparkSession, database: str, staging_columns:
             + ", ".join(missing_tables)
             + ". Create them first with tenderlake.plans.warehouse.create_tables."
         )
-    have = [c.name for c in spark.catalog.listColumns(preset.STAGING_TABLE, database)]
+    have = [c.name for c in spark.catalog.listColumns(f"{database}.{preset.STAGING_TABLE}")]
     missing = missing_columns(have, staging_columns)
     if missing:
         raise DatabaseSchemaError(

@@ -16,10 +16,8 @@ TABLES = ["procurement_raw", "procurement_delta", "wh_fact", "wh_unit", "wh_moda
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="tenderlake-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        folder = tempfile.mkdtemp(prefix="tenderlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tenderlake-tests-"))
     yield session
     session.stop()
 
