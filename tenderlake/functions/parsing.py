@@ -23,12 +23,14 @@ def flag_value(
     col: Column,
     true_tokens: Sequence[str] = preset.FLAG_TRUE_TOKENS,
     false_tokens: Sequence[str] = preset.FLAG_FALSE_TOKENS,
+    stripped: bool = False,
 ) -> Column:
     """Yes/no text to a nullable boolean: stripped and upper-cased, then an explicit map.
 
     Anything that is not a known token (``yes``, ``1``, blank, ``DESCONOCIDO``) becomes null.
+    ``stripped`` says the text has been stripped already.
     """
-    norm = normalized_flag(col)
+    norm = F.upper(col) if stripped else normalized_flag(col)
     return F.when(norm.isin(*true_tokens), F.lit(True)).when(norm.isin(*false_tokens), F.lit(False)).otherwise(
         F.lit(None).cast("boolean")
     )
@@ -39,13 +41,13 @@ def normalized_flag(col: Column) -> Column:
     return F.upper(strip_text(col))
 
 
-def parse_amount(col: Column) -> Column:
+def parse_amount(col: Column, stripped: bool = False) -> Column:
     """A double when the stripped text is a plain number or an infinity; else null.
 
     The pattern keeps out forms a bare cast would accept (``1d``, ``0x1p3``, ``NaN``) and
     forms with separators or symbols (``1,234.50``, ``RD$ 10``).
     """
-    text = strip_text(col)
+    text = col if stripped else strip_text(col)
     is_inf = text.rlike(preset.INFINITY_PATTERN)
     negative = F.startswith(text, F.lit("-"))
     return (
@@ -55,15 +57,15 @@ def parse_amount(col: Column) -> Column:
     )
 
 
-def parse_date(col: Column) -> Column:
+def parse_date(col: Column, stripped: bool = False) -> Column:
     """A valid calendar date written yyyy-MM-dd, optionally with a time; else null."""
-    text = strip_text(col)
+    text = col if stripped else strip_text(col)
     return F.when(text.rlike(preset.DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
-def parse_int_code(col: Column) -> Column:
+def parse_int_code(col: Column, stripped: bool = False) -> Column:
     """An int when the stripped text is an integral number (``7`` and ``7.0`` alike); else null."""
-    text = strip_text(col)
+    text = col if stripped else strip_text(col)
     value = F.when(text.rlike(preset.AMOUNT_PATTERN) & ~text.rlike(preset.INFINITY_PATTERN), text.try_cast("double"))
     return F.when((value == F.floor(value)) & (F.abs(value) <= 2147483647), value.cast("int"))
 

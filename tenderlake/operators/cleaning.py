@@ -27,49 +27,60 @@ from ..functions.parsing import (
 )
 from ..sources.contracts import validate_source_schema
 
+def _stripped_text(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every text column stripped of Unicode white space; other columns as they are."""
+    types = dict(df.dtypes)
+    return df.select(
+        *[
+            strip_text(F.col(f"`{c}`")).alias(c) if types[c] == "string" and c not in keep else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )
+
+
 def typed_columns(df: DataFrame, keep: Sequence[str] = ()) -> list[Column]:
-    """The cleaned projection of raw records: strip text, map flags, parse typed columns.
+    """The typed projection of stripped records: flags become booleans; the unit code an
+    int; the amount a double; the publication date a date.
 
-    Text columns are stripped; flags become booleans; the unit code an int; the amount a
-    double; the publication date a date; then YEAR, MONTH and QUARTER are derived. Columns
-    named in ``keep`` (for example a typed extraction stamp) pass through untouched, and a
+    Columns named in ``keep`` (for example a typed extraction stamp) pass through, and a
     column that is already boolean is left as it is, so cleaning twice changes nothing.
     """
     types = dict(df.dtypes)
     out: list[Column] = []
-    published = None
     for name in df.columns:
         c = F.col(f"`{name}`")
-        if name in keep:
-            out.append(c.alias(name))
-            continue
-        if types[name] == "boolean":
+        if name in keep or types[name] != "string":
             out.append(c.alias(name))
-            continue
-        if name in preset.FLAG_COLUMNS:
-            out.append(flag_value(c).alias(name))
+        elif name in preset.FLAG_COLUMNS:
+            out.append(flag_value(c, stripped=True).alias(name))
         elif name == preset.UNIT_CODE:
-            out.append(parse_int_code(c).alias(name))
+            out.append(parse_int_code(c, stripped=True).alias(name))
         elif name == preset.AMOUNT:
-            out.append(parse_amount(c).alias(name))
+            out.append(parse_amount(c, stripped=True).alias(name))
         elif name == preset.PUBLISHED:
-            published = parse_date(c)
-            out.append(published.alias(name))
-        elif types[name] == "string":
-            out.append(strip_text(c).alias(name))
+            out.append(parse_date(c, stripped=True).alias(name))
         else:
             out.append(c.alias(name))
-    date = F.col(preset.PUBLISHED) if published is None else published
-    out += [F.year(date).alias("YEAR"), F.month(date).alias("MONTH"), F.quarter(date).alias("QUARTER")]
     return out
 
 
 def parse_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """All raw rows, typed as cleaning types them, before any row is removed."""
+    """All raw rows, typed as cleaning types them, calendar parts added, none removed.
+
+    Two projections: strip the text, then parse it. Spark keeps them apart rather than
+    repeating the strip inside every parse, which keeps the generated code small.
+    """
     validate_source_schema(raw)
     ordered = list(preset.SOURCE_COLUMNS) + [c for c in raw.columns if c not in set(preset.SOURCE_COLUMNS)]
-    ordered_df = raw.select(*[f"`{c}`" for c in ordered])
-    return ordered_df.select(*typed_columns(ordered_df, keep))
+    text = _stripped_text(raw.select(*[f"`{c}`" for c in ordered]), keep)
+    typed = text.select(*typed_columns(text, keep))
+    date = F.col(preset.PUBLISHED)
+    return typed.select(
+        *[F.col(f"`{c}`") for c in typed.columns],
+        F.year(date).alias("YEAR"),
+        F.month(date).alias("MONTH"),
+        F.quarter(date).alias("QUARTER"),
+    )
 
 
 def clean_records(raw: DataFrame, keep: Sequence[str] = (), ceiling: float = preset.AMOUNT_CEILING) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import preset
 from ..operators import star as st
 from ..operators.cleaning import clean_records, staging_schema, to_staging
-from ..session import fresh_path, shared_dir
+from ..session import shared_dir
 from ..sources.contracts import DatabaseLoadError, validate_processed_columns, validate_target_schema
 from ..sources.tables import read_raw, read_raw_delta
 from .warehouse_reports import audit_constraints, require_no_violations
@@ -363,24 +363,32 @@ def kpi_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_reconcile_of(clean_records(read_raw(spark, data_dir)), star_refresh(spark, data_dir), saved_fact(spark, data_dir))
 
 
-def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole load: raw extract to cleaned file, staging, star and checks; final row counts.
-
-    Every step replaces its output, so a run restarted after a stop at any point ends with
-    the same five tables as one uninterrupted run.
-    """
+def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str) -> dict[str, int]:
+    """The whole load into the named warehouse: raw records to a cleaned CSV, staging, star
+    and checks. Creates the database and tables when absent; every step replaces its output,
+    so a run restarted after a stop at any point ends with the same five tables as one
+    uninterrupted run. Returns each table's final row count."""
+    from ..sources.contracts import validate_source_schema
     from ..sources.tables import read_processed_csv
     from .cleaning import run_etl, staging_schema_for_cleaned
 
-    cleaned_path = fresh_path(spark, "cleaned")
-    run_etl(read_raw(spark, data_dir), cleaned_path, fmt="csv")
+    validate_source_schema(raw)
+    wh = create_tables(spark, database, location)
+    validate_target_schema(spark, database)
+    cleaned_path = f"{location}/cleaned"
+    run_etl(raw, cleaned_path, fmt="csv")
     cleaned_file = read_processed_csv(spark, cleaned_path, staging_schema_for_cleaned())
-    wh = new_warehouse(spark)
     load_staging(wh, cleaned_file)
     refresh_star(wh)
     run_checks(wh)
-    names = preset.WAREHOUSE_TABLES
-    return spark.createDataFrame([(n, wh.count(n)) for n in names], "table_name string, row_count bigint")
+    return {n: wh.count(n) for n in preset.WAREHOUSE_TABLES}
+
+
+def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load into a fresh warehouse; one row per table with its final row count."""
+    name = f"procurement_{uuid.uuid4().hex[:10]}"
+    counts = load_warehouse(spark, read_raw(spark, data_dir), name, f"{shared_dir(spark)}/warehouse/{name}")
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def run_checks(wh: Warehouse) -> dict[str, int]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .. import preset
 from ..operators import measures as ms
 from ..operators.joins import broadcast_if_small
-from ..operators.profiling import null_safe_join, top_values
+from ..operators.profiling import top_values
 from ..operators.quantiles import exact_quantiles
 from ..sources.tables import read_parquet_table
 

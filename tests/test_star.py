@@ -84,3 +84,19 @@ def test_fact_joins_are_broadcast(spark):
     plan = explained(st.fact_rows(staging, st.dimensions(staging)))
     assert plan.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan
+
+
+def test_load_rerun_gives_the_same_tables(spark, small_dir):
+    import tempfile
+    import uuid
+
+    from tenderlake.sources.tables import read_raw
+
+    name = f"rerun_{uuid.uuid4().hex[:8]}"
+    location = tempfile.mkdtemp(prefix="rerun-")
+    first = wh.load_warehouse(spark, read_raw(spark, small_dir), name, location)
+    w = wh.Warehouse(spark, name, location)
+    fact_before = sorted(map(tuple, wh.fact_of(w).collect()))
+    second = wh.load_warehouse(spark, read_raw(spark, small_dir), name, location)
+    assert first == second
+    assert sorted(map(tuple, wh.fact_of(w).collect())) == fact_before
