@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tenderlake.plans import cleaning, delta, kpis, profiling, warehouse, warehouse_reports
+from tenderlake.plans import audits, cleaning, delta, kpis, profiling, warehouse, warehouse_reports
 from tenderlake.streaming import delta_stream
 
 from compare import assert_same_rows
@@ -86,6 +86,8 @@ PAIRS = [
     (delta, "late_delta_rows", "LATE_DELTA_ROWS_SQL"),
     (delta_stream, "delta_stream_clean", "DELTA_STREAM_CLEAN_SQL"),
     (delta_stream, "delta_stream_daily_kpis", "DELTA_STREAM_DAILY_KPIS_SQL"),
+    (audits, "unit_concentration_by_year", "UNIT_CONCENTRATION_BY_YEAR_SQL"),
+    (audits, "amount_outliers", "AMOUNT_OUTLIERS_SQL"),
 ]
 
 
