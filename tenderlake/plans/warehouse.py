@@ -177,7 +177,8 @@ def refresh_star(wh: Warehouse, strict: bool = False) -> RefreshResult:
             "wh_modality": read[preset.MODALITY_TABLE],
             "wh_status": read[preset.STATUS_TABLE],
             "wh_fact": read[preset.FACT_TABLE],
-        }
+        },
+        small_dimensions=star.dims.small,
     )
     require_no_violations(audit)
     for name, path in written.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..operators import measures as ms
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_small, side
 from ..operators.profiling import top_values
 from ..operators.quantiles import exact_quantiles
 from ..sources.tables import read_parquet_table
@@ -130,11 +130,13 @@ WAREHOUSE_RULES = [
 _FK_TABLES = {"Unit_Key": "wh_unit", "Modality_Key": "wh_modality", "Status_Key": "wh_status"}
 
 
-def audit_constraints(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES) -> DataFrame:
+def audit_constraints(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES, small_dimensions: bool | None = None) -> DataFrame:
     """One row per rule with its violation count (0 included).
 
     Row rules (not null, length, foreign key) run as one aggregation per table; each
-    uniqueness rule is one grouped count of the column.
+    uniqueness rule is one grouped count of the column. Dimension keys are broadcast into
+    the foreign-key check when ``small_dimensions`` says a size check already proved them
+    small, or when their own check here does.
     """
     parts: list[DataFrame] = []
     for table, df in tables.items():
@@ -145,7 +147,8 @@ def audit_constraints(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES) -> Da
                 for col, dim_table in _FK_TABLES.items():
                     if (table, col, "foreign_key", None) in row_rules:
                         keys = tables[dim_table].select(F.col(col).alias(f"_{col}"), F.lit(True).alias(f"_has_{col}")).distinct()
-                        src = src.join(broadcast_if_small(keys), src[col] == keys[f"_{col}"], "left").drop(f"_{col}")
+                        keys = broadcast_if_small(keys) if small_dimensions is None else side(keys, small_dimensions)
+                        src = src.join(keys, src[col] == keys[f"_{col}"], "left").drop(f"_{col}")
             exprs = []
             for _, col, rule, limit in row_rules:
                 if rule == "not_null":
