@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleaning, quantiles, keys, joins, profiling, measures, star."""

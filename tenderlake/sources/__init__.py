@@ -1,0 +1 @@
+"""Readers, writers and schema contracts for the extract and the warehouse."""
