@@ -101,6 +101,19 @@ def read_csv_raw(spark: SparkSession, path: str, multiline: bool = True) -> Data
     return ingest_raw(df)
 
 
+def convert_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str, files: int | None = None) -> DataFrame:
+    """Convert the portal's CSV export to Parquet once, as raw text records in ``files`` files.
+
+    A CSV whose quoted fields hold line breaks must be read whole by one task; after this
+    conversion every later job scans the extract in parallel and reads only the columns it
+    uses. The records are spread round-robin, so no file holds more than its share.
+    """
+    raw = read_csv_raw(spark, csv_path, multiline=True)
+    n = files or spark.sparkContext.defaultParallelism
+    raw.repartition(n).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as headed CSV, replacing earlier output; white space is kept as is."""
     (

@@ -56,3 +56,19 @@ def test_written_cleaned_file_reads_back_equal(spark, small_dir):
     direct = clean_records(raw)
     assert counts["clean_rows"] == direct.count() == back.count()
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_csv_converted_to_parquet_keeps_every_record(spark, small_dir):
+    from tenderlake.sources.tables import convert_csv_to_parquet, ingest_raw, read_raw
+
+    folder = tempfile.mkdtemp(prefix="csv-convert-")
+    src = os.path.join(folder, "raw.csv")
+    raw = read_raw(spark, small_dir)
+    raw.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreTrailingWhiteSpace", False).option(
+        "ignoreLeadingWhiteSpace", False
+    ).csv(src)
+    converted = convert_csv_to_parquet(spark, src, os.path.join(folder, "parquet"), files=4)
+    assert converted.rdd.getNumPartitions() >= 1
+    again = ingest_raw(converted)
+    assert again.count() == raw.count()
+    assert again.exceptAll(raw).count() == 0 and raw.exceptAll(again).count() == 0
