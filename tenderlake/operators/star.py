@@ -139,9 +139,18 @@ def fact_rows(staging: DataFrame, dims: "Dimensions") -> DataFrame:
     )
 
 
-def fact_table(staging: DataFrame, dims: "Dimensions") -> DataFrame:
-    """The fact with dense, repeatable IDs numbered in (process code, other columns) order."""
+def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = True) -> DataFrame:
+    """The fact with its IDs.
+
+    With ``dense_ids`` the IDs run 1..n in (process code, other columns) order, the same on
+    every rerun; that costs one range shuffle and one materialisation of the fact. Without,
+    each ID is the row's partition and position in the staging scan: unique, and the same
+    when a lost task recomputes it, with no shuffle, but with gaps and tied to the staging
+    files.
+    """
     rows = fact_rows(staging, dims)
+    if not dense_ids:
+        return rows.withColumn("Fact_ID", F.monotonically_increasing_id()).select(*FACT_COLUMNS)
     order = [c for c in FACT_COLUMNS if c != "Fact_ID"]
     return number_rows(rows, order, "Fact_ID").select(*FACT_COLUMNS)
 
@@ -211,7 +220,7 @@ def require_mapped(report: GuardReport) -> None:
         raise UnmappedKeyError(STATUS_ERROR, f"{report.unmapped_statuses} staging rows have status values that cannot be mapped")
 
 
-def build_star(staging: DataFrame) -> Star:
+def build_star(staging: DataFrame, dense_ids: bool = True) -> Star:
     """The three dimensions (persisted) and the fact (lazy, written once by the caller)."""
     dims = dimensions(staging)
-    return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims), dims)
+    return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims, dense_ids), dims)

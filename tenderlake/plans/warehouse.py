@@ -145,17 +145,18 @@ class RefreshResult:
     fact_rows: int
 
 
-def refresh_star(wh: Warehouse, strict: bool = False) -> RefreshResult:
+def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = True) -> RefreshResult:
     """Rebuild the three dimensions and the fact from staging.
 
     Unmapped natural keys are counted first. With ``strict`` any unmapped row raises (50001,
     50002 or 50003) before anything is written; otherwise those rows are reported and left
     out of the fact. The new star is written to new folders and audited there against the
     declared constraints; only then are the four tables repointed to them, so a failure at
-    any point leaves the previous star as it was.
+    any point leaves the previous star as it was. ``dense_ids`` chooses between dense,
+    repeatable fact IDs and shuffle-free unique ones (see ``operators.star.fact_table``).
     """
     staging = wh.read(preset.STAGING_TABLE)
-    star = st.build_star(staging)
+    star = st.build_star(staging, dense_ids)
     report = st.guard(staging, star.dims)
     if strict:
         st.require_mapped(report)

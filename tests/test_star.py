@@ -100,3 +100,18 @@ def test_load_rerun_gives_the_same_tables(spark, small_dir):
     second = wh.load_warehouse(spark, read_raw(spark, small_dir), name, location)
     assert first == second
     assert sorted(map(tuple, wh.fact_of(w).collect())) == fact_before
+
+
+def test_shuffle_free_fact_ids_are_unique_and_rows_unchanged(spark):
+    from rows import explained
+
+    w = staged(spark, *[{"CODIGO_PROCESO": f"P{i}", "CODIGO_UNIDAD_COMPRA": str(i % 4)} for i in range(30)])
+    staging = w.read(preset.STAGING_TABLE)
+    dims = st.dimensions(staging)
+    dense = st.fact_table(staging, dims)
+    loose = st.fact_table(staging, dims, dense_ids=False)
+    ids = [r.Fact_ID for r in loose.collect()]
+    assert len(ids) == len(set(ids)) == 30
+    assert sorted(map(tuple, dense.drop("Fact_ID").collect())) == sorted(map(tuple, loose.drop("Fact_ID").collect()))
+    assert "rangepartitioning" not in explained(loose)
+    assert "rangepartitioning" in explained(dense)
