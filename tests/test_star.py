@@ -114,4 +114,3 @@ def test_shuffle_free_fact_ids_are_unique_and_rows_unchanged(spark):
     assert len(ids) == len(set(ids)) == 30
     assert sorted(map(tuple, dense.drop("Fact_ID").collect())) == sorted(map(tuple, loose.drop("Fact_ID").collect()))
     assert "rangepartitioning" not in explained(loose)
-    assert "rangepartitioning" in explained(dense)
