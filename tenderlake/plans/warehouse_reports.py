@@ -569,3 +569,44 @@ FROM (SELECT CAST(row_number() OVER (ORDER BY sum(f.Estimated_Amount) DESC, u.Un
       FROM wh_fact f JOIN wh_unit u ON f.Unit_Key = u.Unit_Key WHERE f.Currency = 'DOP' AND f.Estimated_Amount IS NOT NULL
       GROUP BY u.Unit_Code, u.Unit_Name) AS r
 WHERE rank <= 10"""
+
+
+# ---- measures under any grouping and filter ---------------------------------------------------
+
+# Dimension columns reachable from the fact, and the table and key that carry them.
+_DIMENSION_COLUMNS = {
+    "Unit_Code": ("wh_unit", "Unit_Key"),
+    "Unit_Name": ("wh_unit", "Unit_Key"),
+    "Modality_Name": ("wh_modality", "Modality_Key"),
+    "Exception_Type": ("wh_modality", "Modality_Key"),
+    "Status_Name": ("wh_status", "Status_Key"),
+}
+
+
+def slice_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: list[str],
+    where: str | Column | None = None,
+    with_median: bool = True,
+) -> DataFrame:
+    """The report measures per group of ``by`` under the filter ``where``.
+
+    ``by`` and ``where`` may use any fact column and the dimension columns Unit_Code,
+    Unit_Name, Modality_Name, Exception_Type and Status_Name; only the dimensions they
+    mention are joined (left joins, broadcast after a size check, so a fact row with an
+    unmatched key keeps a null name). The filter applies before aggregation, so a filter on
+    a dimension reaches the fact.
+    """
+    f = fact(spark, data_dir)
+    text = " ".join(by) + " " + (where if isinstance(where, str) else str(where) if where is not None else "")
+    needed: dict[str, tuple[str, list[str]]] = {}
+    for col, (table, key) in _DIMENSION_COLUMNS.items():
+        if col in text:
+            needed.setdefault(table, (key, []))[1].append(col)
+    for table, (key, cols) in needed.items():
+        d = dim(spark, data_dir, table).select(F.col(key).alias(f"_{key}"), *cols)
+        f = f.join(broadcast_if_small(d), f[key] == F.col(f"_{key}"), "left").drop(f"_{key}")
+    if where is not None:
+        f = f.where(where)
+    return ms.measures(f, by, with_median=with_median)

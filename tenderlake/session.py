@@ -11,7 +11,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tenderlake") -> SparkSession:
-    """A session tuned for this library: AQE on, UI off, UTC time, ANSI mode."""
+    """A session tuned for this library: AQE on, UI off, UTC time, ANSI mode, and checkpoint
+    files removed by Spark once nothing refers to them."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -23,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

@@ -39,3 +39,24 @@ def test_a_process_on_several_rows_counts_once(spark):
 def test_no_rows_gives_zero_counts_and_null_money(spark):
     r = ms.measures(fact(spark, [("A", "DOP", Decimal("1"), 2024)]).where("false"), []).first()
     assert r.process_count == 0 and r.total_amount is None and r.median_amount is None and r.base_currency_share is None
+
+
+def test_slice_measures_matches_the_fixed_slices(spark, small_dir):
+    from tenderlake.plans import warehouse_reports as R
+
+    got = R.slice_measures(spark, small_dir, ["Year", "Modality_Name"]).select(
+        "Year", "Modality_Name", "process_count", "total_amount", "average_amount", "median_amount", "small_business_count"
+    )
+    want = R.sliced_measures(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_slice_measures_with_a_dimension_filter(spark, small_dir):
+    from tenderlake.plans import warehouse_reports as R
+
+    status = R.dim(spark, small_dir, "wh_status").first().Status_Name
+    sliced = R.slice_measures(spark, small_dir, ["Currency"], where=f"Status_Name = '{status}'", with_median=False)
+    mix = R.status_currency_mix(spark, small_dir).where(f"Status_Name = '{status}'")
+    got = {r.Currency: (r.process_count, r.row_count) for r in sliced.collect()}
+    want = {r.Currency: (r.process_count, r.row_count) for r in mix.collect()}
+    assert got == want
