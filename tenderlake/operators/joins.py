@@ -27,8 +27,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     turn into a broadcast from runtime sizes.
     """
     return side(df, fits_broadcast(df, max_rows))
-
-
-def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a fact-sized ``left`` with a dimension-sized ``right``, broadcasting ``right`` when small."""
-    return left.join(broadcast_if_small(right, max_rows), on=on, how=how)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..functions.parsing import is_valid_amount, parse_amount, strip_text
+from ..functions.parsing import is_valid_amount, parse_amount
 from ..operators import cleaning as ops
 from ..operators.cleaning import clean_records, rejected_rows as removed_rows, staging_schema
 from ..session import fresh_path
@@ -203,11 +203,6 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def stripped_code(col_name: str = preset.CODE):
-    """A process code as compared across rows: stripped, null or '' left out by callers."""
-    return strip_text(F.col(col_name))
-
-
 __all__ = [
     "DataValidationError",
     "raw_ingest",
