@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from .joins import BROADCAST_ROWS, broadcast_if_small, side
-from .keys import number_rows, number_unique
+from .keys import number_rows, number_small, number_unique
 
 
 class UnmappedKeyError(RuntimeError):
@@ -163,15 +163,81 @@ class Dimensions:
     modalities: DataFrame
     statuses: DataFrame
     small: bool
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached frames once the star has been written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def dimensions(staging: DataFrame) -> Dimensions:
-    """Build and persist the dimensions; one size check each, which also materialises them."""
-    units = unit_dimension(staging).persist()
-    modalities = modality_dimension(staging).persist()
-    statuses = status_dimension(staging).persist()
-    small = all(d.count() <= BROADCAST_ROWS for d in (units, modalities, statuses))
-    return Dimensions(units, modalities, statuses, small)
+    """All three dimensions from one pass over staging, persisted and size-checked.
+
+    Each staging row contributes its natural values tagged by dimension; one grouped
+    aggregation (partial, before the shuffle) yields the distinct modality pairs and
+    statuses and each unit code's greatest name. The result, one row per dimension member,
+    is persisted; its per-dimension counts are the size check for numbering and broadcasting.
+    """
+    code = F.col(preset.UNIT_CODE)
+    none = F.lit(None).cast("string")
+    tagged = F.array(
+        F.when(
+            code.isNotNull(),
+            F.struct(
+                F.lit("unit").alias("dim"),
+                code.cast("string").alias("k1"),
+                none.alias("k2"),
+                F.coalesce(F.col(preset.UNIT_NAME), F.lit(preset.UNSPECIFIED)).alias("v"),
+            ),
+        ),
+        F.struct(
+            F.lit("modality").alias("dim"),
+            modality_name(F.col(preset.MODALITY)).alias("k1"),
+            exception_type(F.col(preset.EXCEPTION_TYPE)).alias("k2"),
+            none.alias("v"),
+        ),
+        F.struct(F.lit("status").alias("dim"), status_name(F.col(preset.STATUS)).alias("k1"), none.alias("k2"), none.alias("v")),
+    )
+    members = (
+        staging.select(F.explode(tagged).alias("t"))
+        .where(F.col("t").isNotNull())
+        .select("t.*")
+        .groupBy("dim", "k1", "k2")
+        .agg(F.max("v").alias("v"))
+        .persist()
+    )
+    sizes = {r.dim: r["count"] for r in members.groupBy("dim").count().collect()}
+    small = all(sizes.get(d, 0) <= BROADCAST_ROWS for d in ("unit", "modality", "status"))
+
+    cached = [members]
+
+    def numbered(df: DataFrame, order: list[str], key: str, dim_name: str) -> DataFrame:
+        if sizes.get(dim_name, 0) <= BROADCAST_ROWS:
+            out = number_small(df, order, key, key_type="int").persist()
+        else:
+            out = number_rows(df, order, key, key_type="int").persist()
+        cached.append(out)
+        return out
+
+    units = numbered(
+        members.where(F.col("dim") == "unit").select(
+            F.col("k1").cast("int").alias("Unit_Code"), F.substring("v", 1, preset.UNIT_NAME_MAX_CHARS).alias("Unit_Name")
+        ),
+        ["Unit_Code"],
+        "Unit_Key",
+        "unit",
+    ).select("Unit_Key", "Unit_Code", "Unit_Name")
+    modalities = numbered(
+        members.where(F.col("dim") == "modality").select(F.col("k1").alias("Modality_Name"), F.col("k2").alias("Exception_Type")),
+        ["Modality_Name", "Exception_Type"],
+        "Modality_Key",
+        "modality",
+    ).select("Modality_Key", "Modality_Name", "Exception_Type")
+    statuses = numbered(
+        members.where(F.col("dim") == "status").select(F.col("k1").alias("Status_Name")), ["Status_Name"], "Status_Key", "status"
+    ).select("Status_Key", "Status_Name")
+    return Dimensions(units, modalities, statuses, small, tuple(cached))
 
 
 @dataclass

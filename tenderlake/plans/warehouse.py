@@ -184,8 +184,7 @@ def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = True) ->
     require_no_violations(audit)
     for name, path in written.items():
         _point(wh, name, path)
-    for d in (star.units, star.modalities, star.statuses):
-        d.unpersist()
+    star.dims.release()
     rows = wh.count(preset.FACT_TABLE)
     log.info("fact rows: %d", rows)
     return RefreshResult(report, rows)
