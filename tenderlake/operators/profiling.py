@@ -36,32 +36,29 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type as read, non-null rows, null percentage (2 places, half to even) and
-    exact distinct non-null values compared byte for byte."""
+    exact distinct non-null values compared byte for byte.
+
+    One pass: every (column, value) pair is counted, nulls included, so a column's null rows
+    collapse into one group before the shuffle; the per-column figures follow from those
+    counts. Columns of an empty input still get a row.
+    """
     cols = df.columns
     types = dict(df.dtypes)
-    totals = df.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(f"nn_{i}") for i, c in enumerate(cols)]
-    )
-    nn = totals.select(
-        "_rows",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"nn_{i}").alias("non_null")) for i, c in enumerate(cols)])
-        ).alias("kv"),
-    ).select("_rows", "kv.column_name", "kv.non_null")
-    distinct = (
-        stack_columns(df, cols)
-        .where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    pairs = stack_columns(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = pairs.groupBy("column_name").agg(
+        F.sum("n").alias("_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
+        F.count("value").alias("distinct_values"),
     )
-    type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    null_pct = F.bround(F.try_divide((F.col("_rows") - F.col("non_null")) * 100.0, F.col("_rows")).cast("double"), 2)
-    return nn.join(F.broadcast(distinct), "column_name", "left").select(
+    names = df.sparkSession.createDataFrame([(c, types[c]) for c in cols], "column_name string, data_type string")
+    joined = names.join(per_column, "column_name", "left")
+    non_null = F.coalesce(F.col("non_null"), F.lit(0))
+    null_pct = F.bround(F.try_divide((F.col("_rows") - non_null) * 100.0, F.col("_rows")).cast("double"), 2)
+    return joined.select(
         "column_name",
-        type_map[F.col("column_name")].alias("data_type"),
-        F.col("non_null").cast("bigint").alias("non_null"),
-        null_pct.alias("null_pct"),
+        "data_type",
+        non_null.cast("bigint").alias("non_null"),
+        F.when(F.col("_rows") > 0, null_pct).alias("null_pct"),
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
     )
 

@@ -163,3 +163,14 @@ def test_cleaning_does_not_shuffle(spark, small_dir):
     plan = explained(clean_records(read_raw(spark, small_dir)))
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_column_profile_of_empty_and_all_null_columns(spark):
+    from tenderlake.operators.profiling import column_profile
+
+    empty = {r.column_name: r for r in column_profile(spark.createDataFrame([], "a string, b string")).collect()}
+    assert (empty["a"].non_null, empty["a"].null_pct, empty["a"].distinct_values) == (0, None, 0)
+    rows = [("x", None), ("x", None), (None, None)]
+    got = {r.column_name: r for r in column_profile(spark.createDataFrame(rows, "a string, b string")).collect()}
+    assert (got["a"].non_null, got["a"].null_pct, got["a"].distinct_values) == (2, 33.33, 1)
+    assert (got["b"].non_null, got["b"].null_pct, got["b"].distinct_values) == (0, 100.0, 0)
