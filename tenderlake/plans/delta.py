@@ -34,7 +34,9 @@ def _ranked(df: DataFrame) -> DataFrame:
 
 
 def _unpack(col: str = "_r") -> list:
-    return [F.col(f"{col}.{c}").alias(c) for c in STATE_COLUMNS]
+    """The state columns out of the struct; the code comes from the grouping column, so the
+    result keeps the grouping's hash partitioning on it."""
+    return [F.col("_code").alias(c) if c == preset.CODE else F.col(f"{col}.{c}").alias(c) for c in STATE_COLUMNS]
 
 
 def cleaned_main(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,14 @@ def merge_state(state: DataFrame, delta: DataFrame) -> DataFrame:
     return _ranked(rows).groupBy("_code").agg(F.max("_r").alias("_r")).select(*_unpack())
 
 
-def write_state(state: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write the state keyed by process code (hash-partitioned and sorted on it) and read it back."""
-    spark = state.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    state.repartition(n, preset.CODE).sortWithinPartitions(preset.CODE).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def write_state(state: DataFrame, path: str) -> DataFrame:
+    """Write the state keyed by process code and read it back.
+
+    The merge already hash-partitions rows by code, so the files are written straight from
+    it, each sorted by code; no further shuffle is needed.
+    """
+    state.sortWithinPartitions(preset.CODE).write.mode("errorifexists").parquet(path)
+    return state.sparkSession.read.parquet(path)
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
