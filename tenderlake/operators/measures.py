@@ -28,8 +28,9 @@ AMOUNT = "Estimated_Amount"
 FLAGS = list(preset.FACT_FLAGS)
 
 
-def per_process(fact: DataFrame, by: Sequence[str], base: str = preset.BASE_CURRENCY) -> DataFrame:
-    """One row per (group, process code) with its rows, base-currency parts and flags."""
+def per_process(fact: DataFrame, by: Sequence[str], base: str = preset.BASE_CURRENCY, extra: Sequence = ()) -> DataFrame:
+    """One row per (group, process code) with its rows, base-currency parts and flags, plus
+    any ``extra`` aggregates computed in the same pass."""
     is_base = F.coalesce(F.col(CURRENCY) == base, F.lit(False))
     return fact.groupBy(*by, CODE).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -37,6 +38,7 @@ def per_process(fact: DataFrame, by: Sequence[str], base: str = preset.BASE_CURR
         F.sum(F.when(is_base, F.col(AMOUNT))).alias("_base_sum"),
         F.count(F.when(is_base, F.col(AMOUNT))).alias("_base_n"),
         *[F.max(F.coalesce(F.col(f), F.lit(False))).alias(f"_any_{f}") for f in FLAGS],
+        *extra,
     )
 
 
@@ -94,15 +96,14 @@ def measures_with_override(
     if report_column != CURRENCY:
         raise ValueError("only a report filter on the currency column is overridden by these measures")
     by = list(by)
-    pp = per_process(fact, by, base)
     in_report = F.coalesce(F.col(report_column) == report_value, F.lit(False))
-    filtered = fact.groupBy(*by, CODE).agg(F.max(in_report).alias("_in"))
-    counts = filtered.groupBy(*by).agg(F.count_if(F.col(CODE).isNotNull() & F.col("_in")).alias("process_count"))
-    base_part = pp.groupBy(*by).agg(
+    pp = per_process(fact, by, base, extra=[F.max(in_report).alias("_in")])
+    has_code = F.col(CODE).isNotNull()
+    joined = pp.groupBy(*by).agg(
+        F.count_if(has_code & F.col("_in")).alias("process_count"),
         F.sum("_base_sum").cast("decimal(38,2)").alias("total_amount"),
-        F.count_if(F.col(CODE).isNotNull() & F.col("_any_base")).alias("_base_processes"),
+        F.count_if(has_code & F.col("_any_base")).alias("_base_processes"),
     )
-    joined = null_safe_join(counts, base_part, by)
     return joined.select(
         *by,
         "process_count",
