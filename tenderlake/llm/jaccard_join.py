@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from tenderlake.llm.components import connected_components
-from tenderlake.llm.tables import stored
+from tenderlake.llm.tables import stored, stored_by
 from tenderlake.llm.words import mix, shingles, slices, split_words
 
 #: So many of the most frequent shingles come last, by frequency; the list is sent to every task.
@@ -124,19 +124,20 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs (a, b) that are similar enough: sizes, then the second order, then whole sets."""
+    """The pairs (a, b) that are similar enough: the second order first, then whole sets.
+
+    ``sets`` is bucketed by doc_id, so it isn't moved. What it has for ``b``, which may stand in
+    many pairs, is looked up once per document.
+    """
     num, den = least.numerator, least.denominator
-    side = lambda x, *more: sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), *(F.col(c).alias(f"{c}_{x}") for c in more))
-    met = (
-        pairs.join(side("a", "first"), "a")
-        .join(side("b", "first"), "b")
-        .where(F.expr(f"{den} * least(n_a, n_b) >= {num} * greatest(n_a, n_b)"))
-        .where(F.arrays_overlap("first_a", "first_b"))
-        .select("a", "b")
-    )
-    both = stored(met, "met").join(side("a", "members"), "a").join(side("b", "members"), "b")
-    shared = both.select("a", "b", "n_a", "n_b", _shared("members_a", "members_b").alias("shared"))
-    return shared.where(F.expr(f"{den} * shared >= {num} * (n_a + n_b - shared)")).select("a", "b")
+
+    def both(pairs: DataFrame, *columns: str) -> DataFrame:
+        side = lambda x: sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+        return pairs.join(side("a"), "a").join(pairs.select("b").distinct().join(side("b"), "b"), "b")
+
+    met = stored(both(pairs, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b"), "met")
+    shared = both(met, "n_shingles", "members").withColumn("shared", _shared("members_a", "members_b"))
+    return shared.where(F.expr(f"{den} * shared >= {num} * (n_shingles_a + n_shingles_b - shared)")).select("a", "b")
 
 
 def _met(here: DataFrame, others: DataFrame, least: Fraction) -> DataFrame:
@@ -148,7 +149,7 @@ def _met(here: DataFrame, others: DataFrame, least: Fraction) -> DataFrame:
     x, y = here.alias("x"), others.alias("y")
     enough = F.expr(f"{den + num} * least(x.n - x.at, y.n - y.at) >= {num} * (x.n + y.n)")
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough)
-    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    return met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", frequent: int = FREQUENT) -> DataFrame:
@@ -185,7 +186,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     lists = stored(lists.select("shingle", F.coalesce("b", "doc_id").alias("doc_id"), "n", "at").distinct(), "lists")
 
     inside = texts.join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "sets")
+    sets = stored_by(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "doc_id", "sets")
 
     links = copies
     groups = None
