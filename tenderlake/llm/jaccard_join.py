@@ -27,8 +27,6 @@ from tenderlake.llm.words import mix, shingles, slices, split_words
 FREQUENT = 50_000
 #: Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 4_000_000
-#: Turns in which each document of a list is compared with one other document only.
-STAR_TURNS = 2
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -180,28 +178,29 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     copies = stored(named.select("fingerprint", F.col("doc_id").alias("a")).join(equal, "fingerprint").where("a <> b").select("a", "b").distinct(), "copies")
 
     postings = named.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
-    met = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    num, den = least.numerator, least.denominator
+    lengths = [F.count("*").alias("docs"), F.sum("n").alias("sizes"), F.min(F.col("n") - F.col("at")).alias("rest")]
+    met = postings.groupBy("shingle").agg(*lengths).where(f"docs > 2 or (docs = 2 and {den + num} * rest >= {num} * sizes)").select("shingle")
     standing = copies.groupBy("a").agg(F.min("b").alias("b"))
     lists = postings.join(met, "shingle").join(standing.withColumnRenamed("a", "doc_id"), "doc_id", "left")
     lists = stored(lists.select("shingle", F.coalesce("b", "doc_id").alias("doc_id"), "n", "at").distinct(), "lists")
 
-    inside = texts.join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
+    inside = texts.join(_unsettled(lists, None).select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored_by(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "doc_id", "sets")
 
-    links = copies
-    groups = None
-    for turn in range(STAR_TURNS):
-        here = _unsettled(lists, groups)
-        place = F.struct("at", F.xxhash64("component", F.lit(turn)), "doc_id")
-        centre = here.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "n", "at", "component"), place).alias("other"))
-        links = links.union(stored(_similar(_met(here, centre.select("shingle", "other.*"), least), sets, least), "similar"))
-        groups = stored(connected_components(links), "groups")
+    here = _unsettled(lists, None)
+    centre = here.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "n", "at", "component"), F.struct("at", "doc_id")).alias("other"))
+    compared = stored(_met(here, centre.select("shingle", "other.*"), least), "compared")
+    links = copies.union(stored(_similar(compared, sets, least), "similar"))
+    groups = stored(connected_components(links), "groups")
 
     here = stored(_unsettled(lists, groups), "unsettled")
     sizes = here.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     outside = here.join(largest, "shingle").where("component <> largest").drop("largest")
-    links = links.union(stored(_similar(_met(here, outside, least), sets, least), "similar"))
+    rest = _met(here, outside, least).join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = links.union(stored(_similar(rest, sets, least), "similar"))
     groups = connected_components(links).select(F.col("id").alias("doc_id"), "component")
     return outline.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
