@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tenderlake.llm.components import connected_components
-from tenderlake.llm.tables import stored
+from tenderlake.llm.tables import Workspace
 from tenderlake.llm.vectors import matrix, unit, usable
 
 #: Pivots are chosen from so many vectors, picked by hash; none is closer to another than APART.
@@ -95,8 +95,9 @@ def link_embeddings(vectors: DataFrame, similarity: float = 0.9, nearest: int =
     Equal vectors are indexed once, with their number. Long lists are compared block by block, so
     no task holds a whole one.
     """
-    good = stored(usable(vectors), "vectors")
-    distinct = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct")
+    work = Workspace(vectors.sparkSession, "linked-vectors")
+    good = work.store(usable(vectors), "vectors")
+    distinct = work.store(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct")
     pivots = max(nearest, round(sqrt(distinct.count() * nearest * (nearest - 1) / per_list)))
     sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     points = {width: choose_pivots(unit(matrix(rows["embedding"])), pivots) for width, rows in sample.groupby(sample["embedding"].map(len))}
@@ -106,20 +107,20 @@ def link_embeddings(vectors: DataFrame, similarity: float = 0.9, nearest: int =
 
     described = distinct.mapInPandas(_describe(points, nearest), "embedding array<double>, vec_id long, copies long, width int, nearest array<int>")
     # with a single pivot there is no second one to share, so all vectors meet in one list
-    described = stored(described.withColumn("nearest", F.when(F.size("nearest") > 1, F.col("nearest")).otherwise(F.array(F.lit(0), F.lit(1)))), "described")
+    described = work.store(described.withColumn("nearest", F.when(F.size("nearest") > 1, F.col("nearest")).otherwise(F.array(F.lit(0), F.lit(1)))), "described")
     pairs = F.array(*[F.when(F.size("nearest") > j, F.struct(F.get("nearest", F.lit(i)).alias("low"), F.get("nearest", F.lit(j)).alias("high"))) for i, j in combinations(range(nearest), 2)])
     listed = described.select("vec_id", "width", F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")).select("vec_id", "width", "p.*")
     sizes = listed.groupBy("width", "low", "high").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1").drop("n")
     held = listed.join(sizes, ["width", "low", "high"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
     met = held.drop("parts", "other").join(described.drop("width"), "vec_id")
-    found = stored(met.groupBy("width", "low", "high", "first", "second").applyInPandas(_compare(similarity), "vec_id long, links long, least long"), "found")
+    found = work.store(met.groupBy("width", "low", "high", "first", "second").applyInPandas(_compare(similarity), "vec_id long, links long, least long"), "found")
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b"))).toDF("vec_id", "group")
+    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")), work).toDF("vec_id", "group")
     settled = distinct.join(links, "vec_id", "left").join(groups, "vec_id", "left")
     settled = settled.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("group", "vec_id").alias("group"))
     linked = good.join(settled, "embedding").select("vec_id", "links", "group")
     everything = vectors.select("vec_id").distinct().join(linked, "vec_id", "left")
     result = everything.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("group", "vec_id").alias("component_id"))
-    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return work.finish(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from tenderlake.llm.components import connected_components
-from tenderlake.llm.tables import stored, stored_by
+from tenderlake.llm.tables import Workspace
 from tenderlake.llm.words import mix, shingles, slices, split_words
 
 #: So many of the most frequent shingles come last, by frequency; the list is sent to every task.
@@ -121,7 +121,7 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([count(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, least: Fraction, work: Workspace) -> DataFrame:
     """The pairs (a, b) that are similar enough: the second order first, then whole sets.
 
     ``sets`` is bucketed by doc_id, so it isn't moved. What it has for ``b``, which may stand in
@@ -133,7 +133,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         side = lambda x: sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
         return pairs.join(side("a"), "a").join(pairs.select("b").distinct().join(side("b"), "b"), "b")
 
-    met = stored(both(pairs, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b"), "met")
+    met = work.store(both(pairs, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b"), "met")
     shared = both(met, "n_shingles", "members").withColumn("shared", _shared("members_a", "members_b"))
     return shared.where(F.expr(f"{den} * shared >= {num} * (n_shingles_a + n_shingles_b - shared)")).select("a", "b")
 
@@ -167,15 +167,16 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     of a common shingle in both orders bounds how many more there can be, which spares most pairs.
     """
     least = Fraction(similarity)
+    work = Workspace(docs.sparkSession, "similar-documents")
     texts = docs.select("doc_id", "text")
     counts = texts.mapInArrow(_frequent(words), "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
     top = counts.orderBy(F.desc("seen"), "shingle").limit(frequent).collect()
     common = np.array([r.shingle for r in reversed(top)], np.int64).view(np.uint64)
 
-    outline = stored(texts.mapInArrow(_outline(words, Order(common, 3), least), "doc_id long, n_shingles long, fingerprint binary, first array<long>"), "outline")
+    outline = work.store(texts.mapInArrow(_outline(words, Order(common, 3), least), "doc_id long, n_shingles long, fingerprint binary, first array<long>"), "outline")
     named = outline.where("doc_id is not null and n_shingles > 0")
     equal = named.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = stored(named.select("fingerprint", F.col("doc_id").alias("a")).join(equal, "fingerprint").where("a <> b").select("a", "b").distinct(), "copies")
+    copies = work.store(named.select("fingerprint", F.col("doc_id").alias("a")).join(equal, "fingerprint").where("a <> b").select("a", "b").distinct(), "copies")
 
     postings = named.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
     num, den = least.numerator, least.denominator
@@ -183,26 +184,27 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     met = postings.groupBy("shingle").agg(*lengths).where(f"docs > 2 or (docs = 2 and {den + num} * rest >= {num} * sizes)").select("shingle")
     standing = copies.groupBy("a").agg(F.min("b").alias("b"))
     lists = postings.join(met, "shingle").join(standing.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-    lists = stored(lists.select("shingle", F.coalesce("b", "doc_id").alias("doc_id"), "n", "at").distinct(), "lists")
+    lists = work.store(lists.select("shingle", F.coalesce("b", "doc_id").alias("doc_id"), "n", "at").distinct(), "lists")
 
     inside = texts.join(_unsettled(lists, None).select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored_by(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "doc_id", "sets")
+    sets = work.store_by(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "doc_id", "sets")
 
     here = _unsettled(lists, None)
     centre = here.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "n", "at", "component"), F.struct("at", "doc_id")).alias("other"))
-    compared = stored(_met(here, centre.select("shingle", "other.*"), least), "compared")
-    links = copies.union(stored(_similar(compared, sets, least), "similar"))
-    groups = stored(connected_components(links), "groups")
+    compared = work.store(_met(here, centre.select("shingle", "other.*"), least), "compared")
+    links = copies.union(work.store(_similar(compared, sets, least, work), "similar"))
+    groups = work.store(connected_components(links, work), "groups")
 
-    here = stored(_unsettled(lists, groups), "unsettled")
+    here = work.store(_unsettled(lists, groups), "unsettled")
     sizes = here.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     outside = here.join(largest, "shingle").where("component <> largest").drop("largest")
     rest = _met(here, outside, least).join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(stored(_similar(rest, sets, least), "similar"))
-    groups = connected_components(links).select(F.col("id").alias("doc_id"), "component")
-    return outline.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    links = links.union(work.store(_similar(rest, sets, least, work), "similar"))
+    groups = connected_components(links, work).select(F.col("id").alias("doc_id"), "component")
+    rows = outline.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+    return work.finish(rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def _unsettled(lists: DataFrame, groups: DataFrame | None) -> DataFrame:

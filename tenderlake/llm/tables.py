@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.session import fresh_path
 
@@ -15,15 +17,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Like ``stored``, in buckets of ``key``: joins on it then move only the other table's rows.
-
-    Write rows that are already shuffled by ``key``, so that each bucket is one file.
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    table = path.rsplit("/", 1)[1].replace("-", "_")
-    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", path).saveAsTable(table)
-    rows = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")  # the files stay
-    return rows
+class Workspace:
+    """Tables of one run, in a new folder of their own, which goes once the result is written."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.name = name
+        self.path = fresh_path(spark, f"{name}-work")
+        self.tables = 0
+
+    def _next(self, name: str) -> str:
+        self.tables += 1
+        return f"{self.path}/{self.tables}-{name}"
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = self._next(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def store_by(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """In buckets of ``key``: joins on it then move only the other table's rows.
+
+        Write rows that are already shuffled by ``key``, so that each bucket is one file.
+        """
+        table = f"{name}_{uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.bucketBy(buckets, key).option("path", self._next(name)).saveAsTable(table)
+        rows = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")  # the files stay
+        return rows
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Write the result elsewhere and remove this run's folder."""
+        result = stored(df, self.name)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
