@@ -7,7 +7,7 @@ repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tenderlake.llm.jaccard_join import jaccard_groups
 from tenderlake.llm.mixing import mixed_documents
@@ -30,11 +30,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Of rows that repeat a doc_id, one stays. Rows without a doc_id all stay.
     """
-    groups = stored(jaccard_groups(docs), "similar-documents")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    alone = docs.join(copies.union(repeated), "doc_id", "left_anti")
-    return alone.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    copies = jaccard_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id", "left_anti")
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document")))
+    return rows.withColumn("repeat", repeat).where("repeat = 1 or doc_id is null").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
