@@ -25,7 +25,7 @@ from ..functions.parsing import (
     strip_text,
     to_cents,
 )
-from ..sources.contracts import validate_source_schema
+from ..sources.contracts import require_source
 
 def _stripped_text(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every text column stripped of Unicode white space; other columns as they are."""
@@ -70,7 +70,7 @@ def parse_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Two projections: strip the text, then parse it. Spark keeps them apart rather than
     repeating the strip inside every parse, which keeps the generated code small.
     """
-    validate_source_schema(raw)
+    require_source(raw)
     ordered = list(preset.SOURCE_COLUMNS) + [c for c in raw.columns if c not in set(preset.SOURCE_COLUMNS)]
     text = _stripped_text(raw.select(*[f"`{c}`" for c in ordered]), keep)
     typed = text.select(*typed_columns(text, keep))
@@ -94,7 +94,7 @@ def clean_records(raw: DataFrame, keep: Sequence[str] = (), ceiling: float = pre
 
 def rejected_rows(raw: DataFrame, ceiling: float = preset.AMOUNT_CEILING) -> DataFrame:
     """Raw rows that cleaning removes, as raw text, with the first reason that applies."""
-    validate_source_schema(raw)
+    require_source(raw)
     reason = removal_reason(parse_amount(F.col(preset.AMOUNT)), ceiling)
     return raw.select(*[F.col(f"`{c}`") for c in raw.columns], reason.alias("Removal_Reason")).where(
         F.col("Removal_Reason").isNotNull()

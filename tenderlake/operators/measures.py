@@ -83,32 +83,31 @@ def measures(fact: DataFrame, by: Sequence[str], base: str = preset.BASE_CURRENC
 _FLAG_MEASURES = ["small_business_count", "women_business_count", "green_purchase_count", "joint_purchase_count"]
 
 
-def measures_with_override(
-    fact: DataFrame, by: Sequence[str], report_column: str, report_value, base: str = preset.BASE_CURRENCY
+OWN_FILTER = ["total_amount", "average_amount", "median_amount", "base_processes"]
+
+
+def report_measures(
+    fact: DataFrame, by: Sequence[str], currency: str | None = None, base: str = preset.BASE_CURRENCY, with_median: bool = True
 ) -> DataFrame:
-    """Measures per group under a report filter ``report_column == report_value``.
+    """All measures per group of ``by`` in a report that is filtered or grouped by currency.
 
-    The process count honours the report filter. The base-currency total and the count of
-    base-currency processes carry their own filter on the currency column, which replaces a
-    report filter on that same column, so they are computed over the unfiltered group.
-    Every group of ``by`` present in the fact appears, with 0 processes when none pass.
+    The base-currency measures carry their own filter on the currency, which replaces the
+    report's: they cover the group's base-currency rows whatever ``currency`` is, and the same
+    ones for each currency if ``by`` holds it. All others follow the report. Groups without rows
+    in the report's currency appear with 0 processes.
     """
-    if report_column != CURRENCY:
-        raise ValueError("only a report filter on the currency column is overridden by these measures")
-    by = list(by)
-    in_report = F.coalesce(F.col(report_column) == report_value, F.lit(False))
-    pp = per_process(fact, by, base, extra=[F.max(in_report).alias("_in")])
-    has_code = F.col(CODE).isNotNull()
-    joined = pp.groupBy(*by).agg(
-        F.count_if(has_code & F.col("_in")).alias("process_count"),
-        F.sum("_base_sum").cast("decimal(38,2)").alias("total_amount"),
-        F.count_if(has_code & F.col("_any_base")).alias("_base_processes"),
-    )
-    return joined.select(
-        *by,
-        "process_count",
-        "total_amount",
-        F.when(F.col("process_count") > 0, F.col("_base_processes") / F.col("process_count")).cast("double").alias(
-            "base_currency_share"
-        ),
-    )
+    others = [c for c in by if c != CURRENCY]
+    if currency is None and len(others) == len(by):
+        return measures(fact, by, base, with_median)
+    own = OWN_FILTER if with_median else [c for c in OWN_FILTER if c != "median_amount"]
+    shown = fact if currency is None else fact.where(F.col(CURRENCY) == currency)
+    followed = measures(shown, by, base, with_median=False).drop("total_amount", "average_amount", "base_processes", "base_currency_share")
+    fixed = measures(fact, others, base, with_median).select(*others, *own)
+    if CURRENCY in by:
+        joined = null_safe_join(followed, fixed, others) if others else followed.join(fixed, on=F.lit(True), how="left")
+    else:
+        joined = null_safe_join(fixed, followed, others) if others else fixed.join(followed, on=F.lit(True), how="left")
+    counts = ["process_count", "row_count", *_FLAG_MEASURES]
+    share = F.when(F.col("process_count") > 0, F.col("base_processes") / F.col("process_count")).cast("double")
+    filled = joined.withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts})
+    return filled.select(*by, *counts, *own, share.alias("base_currency_share"), "small_business_share")

@@ -30,7 +30,7 @@ def _label(q: float) -> str:
 
 
 def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-    return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac)
+    return F.when((frac == 0) | (lo == hi), lo).otherwise((1 - frac) * lo + frac * hi)
 
 
 def exact_quantiles(

@@ -139,7 +139,7 @@ def fact_rows(staging: DataFrame, dims: "Dimensions") -> DataFrame:
     )
 
 
-def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = True) -> DataFrame:
+def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = False) -> DataFrame:
     """The fact with its IDs.
 
     With ``dense_ids`` the IDs run 1..n in (process code, other columns) order, the same on
@@ -251,17 +251,22 @@ class Star:
 
 @dataclass
 class GuardReport:
+    """Staging rows that can't become fact rows, by cause; a row may have several."""
+
     unmapped_units: int
     unmapped_modalities: int
     unmapped_statuses: int
+    missing_codes: int
+    staging_rows: int
+    left_out: int
 
     @property
     def clean(self) -> bool:
-        return not (self.unmapped_units or self.unmapped_modalities or self.unmapped_statuses)
+        return not self.left_out
 
 
 def guard(staging: DataFrame, dims: Dimensions) -> GuardReport:
-    """Count staging rows each dimension cannot map, in one pass over staging."""
+    """Count the staging rows that have no process code or that a dimension can't map, in one pass."""
     uk = side(dims.units.select(F.col("Unit_Code").alias("_uc"), F.lit(True).alias("_u")), dims.small)
     mk = side(dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), F.lit(True).alias("_m")), dims.small)
     sk = side(dims.statuses.select(F.col("Status_Name").alias("_sn"), F.lit(True).alias("_s")), dims.small)
@@ -270,23 +275,21 @@ def guard(staging: DataFrame, dims: Dimensions) -> GuardReport:
         .join(mk, (modality_name(staging[preset.MODALITY]) == mk["_mn"]) & (exception_type(staging[preset.EXCEPTION_TYPE]) == mk["_et"]), "left")
         .join(sk, status_name(staging[preset.STATUS]) == sk["_sn"], "left")
     )
-    r = j.agg(
-        F.count_if(F.col("_u").isNull()).alias("u"), F.count_if(F.col("_m").isNull()).alias("m"), F.count_if(F.col("_s").isNull()).alias("s")
-    ).first()
-    return GuardReport(int(r["u"]), int(r["m"]), int(r["s"]))
+    causes = [F.col("_u").isNull(), F.col("_m").isNull(), F.col("_s").isNull(), F.col(preset.CODE).isNull()]
+    counts = j.agg(*map(F.count_if, causes), F.count(F.lit(1)), F.count_if(causes[0] | causes[1] | causes[2] | causes[3])).first()
+    return GuardReport(*map(int, counts))
 
 
 def require_mapped(report: GuardReport) -> None:
-    """Raise the first guard error, as the load would, before anything is written."""
-    if report.unmapped_units:
-        raise UnmappedKeyError(UNIT_ERROR, f"{report.unmapped_units} staging rows have purchasing-unit codes that cannot be mapped")
-    if report.unmapped_modalities:
-        raise UnmappedKeyError(MODALITY_ERROR, f"{report.unmapped_modalities} staging rows have modality values that cannot be mapped")
-    if report.unmapped_statuses:
-        raise UnmappedKeyError(STATUS_ERROR, f"{report.unmapped_statuses} staging rows have status values that cannot be mapped")
+    """Refuse the load if a dimension can't map every row; the first such dimension gives the number."""
+    counts = {"unit": report.unmapped_units, "modality": report.unmapped_modalities, "status": report.unmapped_statuses}
+    failed = [number for number, rows in zip((UNIT_ERROR, MODALITY_ERROR, STATUS_ERROR), counts.values(), strict=True) if rows]
+    if failed:
+        found = ", ".join(f"{name} {rows}" for name, rows in counts.items())
+        raise UnmappedKeyError(failed[0], f"no dimension row for some of {report.staging_rows} staging rows ({found})")
 
 
-def build_star(staging: DataFrame, dense_ids: bool = True) -> Star:
+def build_star(staging: DataFrame, dense_ids: bool = False) -> Star:
     """The three dimensions (persisted) and the fact (lazy, written once by the caller)."""
     dims = dimensions(staging)
     return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims, dense_ids), dims)

@@ -16,7 +16,7 @@ from ..functions.parsing import is_valid_amount, parse_amount
 from ..operators import cleaning as ops
 from ..operators.cleaning import clean_records, rejected_rows as removed_rows, staging_schema
 from ..session import fresh_path
-from ..sources.contracts import DataValidationError, contract_report, validate_source_schema
+from ..sources.contracts import ContractError, presence, require_source
 from .reference_sql import CLEANED_RECORDS_SQL, PARSED_RECORDS_SQL, RAW_RECORDS_SQL, amount_sql, with_views
 from ..sources.tables import read_csv_raw, read_parquet_table, read_processed_csv, read_raw, write_csv
 
@@ -31,8 +31,8 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence of each of the 18 required source columns; raises naming every missing one."""
     df = read_parquet_table(spark, data_dir, "procurement_raw")
-    validate_source_schema(df)
-    return contract_report(spark, df.columns)
+    require_source(df)
+    return presence(spark, df.columns)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def run_etl(raw: DataFrame, output_path: str, fmt: str = "csv") -> dict[str, int
     values, and returns the raw, kept, removed and zero-amount row counts, gathered in the
     same pass as the write.
     """
-    validate_source_schema(raw)
+    require_source(raw)
     for row in ops.unexpected_flag_values(raw).groupBy("column_name").agg(
         F.array_sort(F.collect_list("value")).alias("values")
     ).collect():
@@ -204,7 +204,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "DataValidationError",
+    "ContractError",
     "raw_ingest",
     "source_contract_check",
     "etl_job",

@@ -20,7 +20,7 @@ from .. import preset
 from ..operators import star as st
 from ..operators.cleaning import clean_records, staging_schema, to_staging
 from ..session import shared_dir
-from ..sources.contracts import DatabaseLoadError, validate_processed_columns, validate_target_schema
+from ..sources.contracts import ReconciliationError, require_cleaned, require_warehouse
 from ..sources.tables import read_raw, read_raw_delta
 from .warehouse_reports import audit_constraints, require_no_violations
 
@@ -38,6 +38,8 @@ _DDL = {
     preset.FACT_TABLE: _FACT_DDL,
 }
 
+_COLUMNS = {name: [part.split()[0] for part in ddl.replace("(18,2)", "").split(", ")] for name, ddl in _DDL.items()}
+
 
 @dataclass
 class Warehouse:
@@ -51,7 +53,29 @@ class Warehouse:
         return f"{self.database}.{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.table(name))
+        """A table's rows. The four star tables always come from the same refresh."""
+        version = self.star_version() if name in _DDL else None
+        return self.spark.read.parquet(f"{version}/{name}") if version else self.spark.table(self.table(name))
+
+    def _files(self, path: str) -> tuple:
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return file.getFileSystem(self.spark._jsc.hadoopConfiguration()), file
+
+    def _commits(self) -> list[str]:
+        fs, folder = self._files(f"{self.location}/star/commits")
+        return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def star_version(self) -> str | None:
+        """The folder of the last star committed: a commit's name is its number and its folder."""
+        commits = self._commits()
+        return f"{self.location}/star/{commits[-1].split('_', 1)[1]}" if commits else None
+
+    def commit_star(self, version: str) -> None:
+        """Make a written star current, all four tables at once: one folder appears, or doesn't."""
+        number = int(self._commits()[-1].split("_", 1)[0]) + 1 if self._commits() else 1
+        fs, record = self._files(f"{self.location}/star/commits/{number:09d}_{version}")
+        if not fs.mkdirs(record):
+            raise OSError(f"could not commit {version}")
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -65,7 +89,16 @@ def create_tables(spark: SparkSession, database: str, location: str) -> Warehous
     for name, cols in ddl.items():
         path = f"{location}/{name}/initial"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet LOCATION '{path}'")
-    return Warehouse(spark, database, location)
+    wh = Warehouse(spark, database, location)
+    _follow(wh)
+    return wh
+
+
+def _follow(wh: Warehouse) -> None:
+    """Point the catalog's star tables to the current star, also after a stop between them."""
+    version = wh.star_version()
+    for name in _DDL if version else ():
+        _point(wh, name, f"{version}/{name}")
 
 
 def new_warehouse(spark: SparkSession, prefix: str = "procurement") -> Warehouse:
@@ -74,14 +107,13 @@ def new_warehouse(spark: SparkSession, prefix: str = "procurement") -> Warehouse
     return create_tables(spark, name, f"{shared_dir(spark)}/warehouse/{name}")
 
 
-def _write_version(wh: Warehouse, name: str, df: DataFrame) -> str:
-    """Write ``df`` as a new, not yet visible version of a table; returns its folder.
+def _write_version(wh: Warehouse, name: str, df: DataFrame, path: str) -> str:
+    """Write ``df`` to ``path`` as a new, not yet visible version of a table; returns the folder.
 
     The fact is written clustered by year within each file, so Parquet row-group statistics
     let a filter on the year skip the other years' rows.
     """
     target = wh.read(name).columns
-    path = f"{wh.location}/{name}/v-{uuid.uuid4().hex[:12]}"
     out = df.select(*target)
     if name == preset.FACT_TABLE:
         out = out.sortWithinPartitions("Year", "Month")
@@ -97,7 +129,7 @@ def _point(wh: Warehouse, name: str, path: str) -> None:
 
 def _replace(wh: Warehouse, name: str, df: DataFrame) -> None:
     """Write ``df`` as the table's new contents in a new folder, then repoint the table."""
-    _point(wh, name, _write_version(wh, name, df))
+    _point(wh, name, _write_version(wh, name, df, f"{wh.location}/{name}/v-{uuid.uuid4().hex[:12]}"))
 
 
 @dataclass
@@ -118,8 +150,8 @@ def load_staging(wh: Warehouse, cleaned: DataFrame, replace: bool = True) -> Loa
     observed during the write itself, and the load fails unless the table then holds the
     existing rows (none when replacing) plus the loaded ones. Appends never deduplicate.
     """
-    validate_processed_columns(cleaned.columns)
-    validate_target_schema(wh.spark, wh.database)
+    require_cleaned(cleaned.columns)
+    require_warehouse(wh.spark, wh.database, {preset.STAGING_TABLE: preset.PROCESSED_COLUMNS, **_COLUMNS})
     rows = to_staging(cleaned)
     existing = 0 if replace else wh.count(preset.STAGING_TABLE)
     obs = Observation("staging")
@@ -132,7 +164,7 @@ def load_staging(wh: Warehouse, cleaned: DataFrame, replace: bool = True) -> Loa
         wh.spark.catalog.refreshTable(wh.table(preset.STAGING_TABLE))
     counts = LoadCounts(existing, int(obs.get["n"]), wh.count(preset.STAGING_TABLE))
     if not counts.reconciled:
-        raise DatabaseLoadError(
+        raise ReconciliationError(
             f"staging holds {counts.final_rows} rows, expected {counts.existing_rows} + {counts.loaded_rows}"
         )
     log.info("staging %s: %s", "replaced" if replace else "appended", counts)
@@ -145,47 +177,38 @@ class RefreshResult:
     fact_rows: int
 
 
-def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = True) -> RefreshResult:
+def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = False) -> RefreshResult:
     """Rebuild the three dimensions and the fact from staging.
 
-    Unmapped natural keys are counted first. With ``strict`` any unmapped row raises (50001,
-    50002 or 50003) before anything is written; otherwise those rows are reported and left
-    out of the fact. The new star is written to new folders and audited there against the
-    declared constraints; only then are the four tables repointed to them, so a failure at
-    any point leaves the previous star as it was. ``dense_ids`` chooses between dense,
-    repeatable fact IDs and shuffle-free unique ones (see ``operators.star.fact_table``).
+    Rows that can't become fact rows are counted first. With ``strict``, rows that a dimension
+    can't map raise (50001, 50002 or 50003) before anything is written; otherwise they are
+    reported and left out, as are rows without a process code. The new star is written to a new
+    folder and audited there: it must keep the declared constraints, and its fact and the rows
+    left out must add up to staging. One commit then makes all four tables current, so a stop at
+    any point leaves either the whole old star or the whole new one. ``dense_ids`` chooses between
+    unique fact IDs that need no shuffle and dense, repeatable ones (``operators.star.fact_table``).
     """
     staging = wh.read(preset.STAGING_TABLE)
     star = st.build_star(staging, dense_ids)
-    report = st.guard(staging, star.dims)
-    if strict:
-        st.require_mapped(report)
-    elif not report.clean:
-        log.warning("staging rows left out of the fact: %s", report)
-    written = {
-        name: _write_version(wh, name, df)
-        for name, df in (
-            (preset.UNIT_TABLE, star.units),
-            (preset.MODALITY_TABLE, star.modalities),
-            (preset.STATUS_TABLE, star.statuses),
-            (preset.FACT_TABLE, star.fact),
-        )
-    }
-    read = {name: wh.spark.read.parquet(path) for name, path in written.items()}
-    audit = audit_constraints(
-        {
-            "wh_unit": read[preset.UNIT_TABLE],
-            "wh_modality": read[preset.MODALITY_TABLE],
-            "wh_status": read[preset.STATUS_TABLE],
-            "wh_fact": read[preset.FACT_TABLE],
-        },
-        small_dimensions=star.dims.small,
-    )
-    require_no_violations(audit)
-    for name, path in written.items():
-        _point(wh, name, path)
-    star.dims.release()
-    rows = wh.count(preset.FACT_TABLE)
+    try:
+        report = st.guard(staging, star.dims)
+        if strict:
+            st.require_mapped(report)
+        if not report.clean:
+            log.warning("staging rows left out of the fact: %s", report)
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        built = {preset.UNIT_TABLE: star.units, preset.MODALITY_TABLE: star.modalities, preset.STATUS_TABLE: star.statuses, preset.FACT_TABLE: star.fact}
+        paths = {name: _write_version(wh, name, df, f"{wh.location}/star/{version}/{name}") for name, df in built.items()}
+        units, modalities, statuses, fact = (wh.spark.read.parquet(path) for path in paths.values())
+        audit = audit_constraints({"wh_unit": units, "wh_modality": modalities, "wh_status": statuses, "wh_fact": fact}, small_dimensions=star.dims.small)
+        require_no_violations(audit)
+        rows = fact.count()
+        if rows + report.left_out != report.staging_rows:
+            raise ReconciliationError(f"{report.staging_rows} staging rows gave {rows} fact rows and {report.left_out} left out")
+        wh.commit_star(version)
+    finally:
+        star.dims.release()
+    _follow(wh)
     log.info("fact rows: %d", rows)
     return RefreshResult(report, rows)
 
@@ -237,42 +260,41 @@ def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dimension(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    wh = staged_warehouse(spark, data_dir)
-    _replace(wh, name, build(wh.read(preset.STAGING_TABLE)))
-    return wh.read(name)
+def _staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned main extract in warehouse types, as staging would hold it."""
+    return to_staging(clean_records(read_raw(spark, data_dir)))
 
 
 def dim_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchasing-unit dimension built from staging and written to its table."""
-    return _dimension(spark, data_dir, preset.UNIT_TABLE, st.unit_dimension)
+    """The purchasing-unit dimension of the cleaned extract."""
+    return st.unit_dimension(_staging_rows(spark, data_dir))
 
 
 def dim_modality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modality dimension (distinct normalised pairs) built from staging and written."""
-    return _dimension(spark, data_dir, preset.MODALITY_TABLE, st.modality_dimension)
+    """The modality dimension (distinct normalised pairs) of the cleaned extract."""
+    return st.modality_dimension(_staging_rows(spark, data_dir))
 
 
 def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The process-status dimension built from staging and written."""
-    return _dimension(spark, data_dir, preset.STATUS_TABLE, st.status_dimension)
+    """The process-status dimension of the cleaned extract."""
+    return st.status_dimension(_staging_rows(spark, data_dir))
 
 
 def unmapped_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows whose unit code has no row in the unit dimension built from that staging."""
-    staging = staged_warehouse(spark, data_dir).read(preset.STAGING_TABLE)
+    staging = _staging_rows(spark, data_dir)
     return st.unmapped_units(staging, st.unit_dimension(staging))
 
 
 def unmapped_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows whose normalised modality pair has no dimension row."""
-    staging = staged_warehouse(spark, data_dir).read(preset.STAGING_TABLE)
+    staging = _staging_rows(spark, data_dir)
     return st.unmapped_modalities(staging, st.modality_dimension(staging))
 
 
 def unmapped_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows whose normalised status has no dimension row."""
-    staging = staged_warehouse(spark, data_dir).read(preset.STAGING_TABLE)
+    staging = _staging_rows(spark, data_dir)
     return st.unmapped_statuses(staging, st.status_dimension(staging))
 
 
@@ -364,24 +386,26 @@ def kpi_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_reconcile_of(clean_records(read_raw(spark, data_dir)), star_refresh(spark, data_dir), saved_fact(spark, data_dir))
 
 
-def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str) -> dict[str, int]:
+def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str, strict: bool = False) -> dict[str, int]:
     """The whole load into the named warehouse: raw records to a cleaned CSV, staging, star
     and checks. Creates the database and tables when absent; every step replaces its output,
     so a run restarted after a stop at any point ends with the same five tables as one
-    uninterrupted run. Returns each table's final row count."""
-    from ..sources.contracts import validate_source_schema
+    uninterrupted run. With ``strict``, an integrity fault in the cleaned records, or a row that a
+    dimension can't map, stops the load before the star changes. Returns each table's final row
+    count."""
+    from ..sources.contracts import require_source
     from ..sources.tables import read_processed_csv
-    from .cleaning import run_etl, staging_schema_for_cleaned
+    from .cleaning import clean_integrity_report, require_passed, run_etl, staging_schema_for_cleaned
 
-    validate_source_schema(raw)
+    require_source(raw)
     wh = create_tables(spark, database, location)
-    validate_target_schema(spark, database)
     cleaned_path = f"{location}/cleaned"
     run_etl(raw, cleaned_path, fmt="csv")
     cleaned_file = read_processed_csv(spark, cleaned_path, staging_schema_for_cleaned())
+    if strict:
+        require_passed(clean_integrity_report(cleaned_file))
     load_staging(wh, cleaned_file)
-    refresh_star(wh)
-    run_checks(wh)
+    refresh_star(wh, strict=strict)
     return {n: wh.count(n) for n in preset.WAREHOUSE_TABLES}
 
 
@@ -392,24 +416,6 @@ def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def run_checks(wh: Warehouse) -> dict[str, int]:
-    """The post-load checks: staging and fact reconcile, and no fact key is orphaned."""
-    staging_rows = wh.count(preset.STAGING_TABLE)
-    fact = wh.read(preset.FACT_TABLE)
-    audit = audit_constraints(
-        {
-            "wh_unit": wh.read(preset.UNIT_TABLE),
-            "wh_modality": wh.read(preset.MODALITY_TABLE),
-            "wh_status": wh.read(preset.STATUS_TABLE),
-            "wh_fact": fact,
-        }
-    )
-    require_no_violations(audit)
-    fact_rows = fact.count()
-    log.info("checks: staging %d rows, fact %d rows", staging_rows, fact_rows)
-    return {"staging_rows": staging_rows, "fact_rows": fact_rows}
-
-
 # Reference SQL (DuckDB) stating what the queries above return. Keys are numbered from 1 in
 # natural-key order, which is how this library assigns them.
 def _reference_sql():
@@ -462,7 +468,7 @@ FROM (SELECT count(*) AS n FROM staging) AS e, (SELECT count(*) AS n FROM delta_
             f"SELECT * FROM staging s WHERE NOT EXISTS (SELECT 1 FROM statuses t WHERE t.Status_Name = {sts.replace('ESTADO_PROCESO', 's.ESTADO_PROCESO')})",
             **views,
         ),
-        "STAR_REFRESH_SQL": with_views("SELECT * FROM fact", **views, fact=fact),
+        "STAR_REFRESH_SQL": with_views("SELECT * EXCLUDE (Fact_ID) FROM fact", **views, fact=fact),
         "ROW_RECONCILE_SQL": with_views(
             """SELECT s.n AS staging_rows, f.n AS fact_rows, s.n - f.n AS difference
 FROM (SELECT count(*) AS n FROM staging) AS s, (SELECT count(*) AS n FROM fact) AS f""",

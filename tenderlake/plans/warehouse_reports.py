@@ -312,7 +312,9 @@ def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_filter_override(spark: SparkSession, data_dir: str, report_currency: str = "USD") -> DataFrame:
     """Measures per year under a report filter on currency; the measures' own currency filter wins."""
-    return ms.measures_with_override(fact(spark, data_dir), ["Year"], CURRENCY, report_currency)
+    return ms.report_measures(fact(spark, data_dir), ["Year"], report_currency, with_median=False).select(
+        "Year", "process_count", "total_amount", "base_currency_share"
+    )
 
 
 def volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,8 +591,12 @@ def slice_measures(
     by: list[str],
     where: str | Column | None = None,
     with_median: bool = True,
+    currency: str | None = None,
 ) -> DataFrame:
-    """The report measures per group of ``by`` under the filter ``where``.
+    """The report measures per group of ``by`` under the filters ``where`` and ``currency``.
+
+    A report's filter on currency belongs in ``currency``: the base-currency measures replace it
+    (see ``operators.measures.report_measures``), so ``where`` may not mention that column.
 
     ``by`` and ``where`` may use any fact column and the dimension columns Unit_Code,
     Unit_Name, Modality_Name, Exception_Type and Status_Name; only the dimensions they
@@ -600,6 +606,8 @@ def slice_measures(
     """
     f = fact(spark, data_dir)
     text = " ".join(by) + " " + (where if isinstance(where, str) else str(where) if where is not None else "")
+    if where is not None and CURRENCY in str(where):
+        raise ValueError("filter the currency with the argument currency")
     needed: dict[str, tuple[str, list[str]]] = {}
     for col, (table, key) in _DIMENSION_COLUMNS.items():
         if col in text:
@@ -609,4 +617,4 @@ def slice_measures(
         f = f.join(broadcast_if_small(d), f[key] == F.col(f"_{key}"), "left").drop(f"_{key}")
     if where is not None:
         f = f.where(where)
-    return ms.measures(f, by, with_median=with_median)
+    return ms.report_measures(f, by, currency, with_median=with_median)

@@ -1,72 +1,57 @@
-"""Schema contracts checked before any row is read or written."""
+"""Schema contracts: what a job needs is compared with what is there before any row is read or written."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from .. import preset
 
 
-class DataValidationError(ValueError):
-    """The input's columns do not satisfy a contract."""
+class ContractError(ValueError):
+    """Tables or columns that a job needs are absent; ``gaps`` holds all of them by table."""
 
+    def __init__(self, gaps: Mapping[str, Sequence[str]]):
+        super().__init__("; ".join(f"{table} lacks {', '.join(columns)}" for table, columns in gaps.items()))
+        self.gaps = dict(gaps)
 
-class DatabaseSchemaError(RuntimeError):
-    """The warehouse lacks a table or column the load needs."""
 
+class ReconciliationError(RuntimeError):
+    """Rows read, written and left out don't add up."""
 
-class DatabaseLoadError(RuntimeError):
-    """A load's row counts do not reconcile."""
 
+def plain_names(columns: Sequence[str]) -> list[str]:
+    """Column names without the byte-order mark that a CSV header may begin with."""
+    return [name.removeprefix("\ufeff") for name in columns]
 
-def missing_columns(columns: Iterable[str], required: Sequence[str]) -> list[str]:
-    """Required names absent from ``columns``; exact, case-sensitive, any position."""
-    present = set(columns)
-    return [c for c in required if c not in present]
 
+def require(found: Mapping[str, Sequence[str]], needed: Mapping[str, Sequence[str]]) -> None:
+    """Raise one error with every gap. Names are case-sensitive; order and further columns are free.
 
-def require_columns(columns: Iterable[str], required: Sequence[str], what: str) -> None:
-    """Raise one error naming every missing column."""
-    missing = missing_columns(columns, required)
-    if missing:
-        raise DataValidationError(f"{what} is missing required columns: " + ", ".join(missing))
+    A table that isn't in ``found`` lacks all of its columns.
+    """
+    gaps = {table: [c for c in columns if c not in set(plain_names(found.get(table, ())))] for table, columns in needed.items()}
+    if any(gaps.values()):
+        raise ContractError({table: columns for table, columns in gaps.items() if columns})
 
 
-def validate_source_schema(df: DataFrame, required: Sequence[str] = preset.SOURCE_COLUMNS) -> None:
-    """The raw extract must carry the 18 source columns (checked on the schema only)."""
-    require_columns(df.columns, required, "Source dataset")
+def require_source(df: DataFrame) -> None:
+    """The raw extract has its 18 columns."""
+    require({"raw extract": df.columns}, {"raw extract": preset.SOURCE_COLUMNS})
 
 
-def validate_processed_columns(columns: Iterable[str], required: Sequence[str] = preset.PROCESSED_COLUMNS) -> None:
-    """A cleaned file's header must hold the 21 processed columns; a byte-order mark is ignored."""
-    cleaned = [c.lstrip("\ufeff") for c in columns]
-    require_columns(cleaned, required, "Processed file")
+def require_cleaned(columns: Sequence[str]) -> None:
+    """Cleaned records have their 21 columns."""
+    require({"cleaned records": columns}, {"cleaned records": preset.PROCESSED_COLUMNS})
 
 
-def contract_report(spark: SparkSession, columns: Sequence[str], required: Sequence[str] = preset.SOURCE_COLUMNS) -> DataFrame:
-    """One row per required column with whether the input has it. Reads no rows."""
-    present = set(columns)
-    schema = T.StructType(
-        [T.StructField("column_name", T.StringType(), False), T.StructField("present", T.BooleanType(), False)]
-    )
-    return spark.createDataFrame([(c, c in present) for c in required], schema)
+def require_warehouse(spark: SparkSession, database: str, tables: Mapping[str, Sequence[str]]) -> None:
+    """The warehouse has the given tables with their columns."""
+    there = [name for name in tables if spark.catalog.tableExists(f"{database}.{name}")]
+    require({name: spark.table(f"{database}.{name}").columns for name in there}, tables)
 
 
-def validate_target_schema(spark: SparkSession, database: str, staging_columns: Sequence[str] = preset.PROCESSED_COLUMNS) -> None:
-    """Before any write: the five warehouse tables exist and staging has its columns."""
-    missing_tables = [t for t in preset.WAREHOUSE_TABLES if not spark.catalog.tableExists(f"{database}.{t}")]
-    if missing_tables:
-        raise DatabaseSchemaError(
-            f"Required warehouse tables were not found in {database}: "
-            + ", ".join(missing_tables)
-            + ". Create them first with tenderlake.plans.warehouse.create_tables."
-        )
-    have = [c.name for c in spark.catalog.listColumns(f"{database}.{preset.STAGING_TABLE}")]
-    missing = missing_columns(have, staging_columns)
-    if missing:
-        raise DatabaseSchemaError(
-            f"{preset.STAGING_TABLE} is missing required columns: " + ", ".join(missing)
-        )
+def presence(spark: SparkSession, columns: Sequence[str], needed: Sequence[str] = preset.SOURCE_COLUMNS) -> DataFrame:
+    """``column_name`` and ``present`` for every needed column; reads no rows."""
+    return spark.createDataFrame([(name, name in set(columns)) for name in needed], "column_name string not null, present boolean not null")

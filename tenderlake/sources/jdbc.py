@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from .. import preset
-from .contracts import DatabaseLoadError
+from .contracts import ReconciliationError
 
 
 def export_staging(
@@ -33,5 +33,5 @@ def export_staging(
     back = staging.sparkSession.read.jdbc(url, table, properties=props).select(*cols)
     written, read = rows.count(), back.count()
     if written != read:
-        raise DatabaseLoadError(f"{table} holds {read} rows after writing {written}")
+        raise ReconciliationError(f"{table} holds {read} rows after writing {written}")
     return back

@@ -7,7 +7,6 @@ tokens become nulls; typing happens in cleaning.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +15,15 @@ from pyspark.sql import types as T
 
 from .. import preset
 from ..session import table_path
-from .contracts import validate_source_schema
+from .contracts import require_source
+
+
+# A text that no file holds, so that only fields without quotes or content are null.
+NO_TEXT = "\u0000null-sentinel\u0000"
 
 
 def _require_exists(spark: SparkSession, path: str) -> None:
     """Fail before any row is read when the source is missing."""
-    if "://" not in path or path.startswith("file:"):
-        if not os.path.exists(path.removeprefix("file:")):
-            raise FileNotFoundError(f"Input not found: {path}")
-        return
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,7 +52,7 @@ def read_parquet_table(spark: SparkSession, data_dir: str, table: str) -> DataFr
 
 def ingest_raw(df: DataFrame, required: Sequence[str] = preset.SOURCE_COLUMNS) -> DataFrame:
     """Raw records: the required columns by name as text (then extras), tokens nulled."""
-    validate_source_schema(df, required)
+    require_source(df)
     extras = [c for c in df.columns if c not in set(required)]
     return as_text_with_nulls(df.select(*[f"`{c}`" for c in list(required) + extras]))
 
@@ -66,7 +65,7 @@ def read_raw(spark: SparkSession, data_dir: str, table: str = "procurement_raw")
 def read_raw_delta(spark: SparkSession, data_dir: str, table: str = "procurement_delta") -> DataFrame:
     """The delta extract: raw records plus the extraction stamp, kept typed."""
     df = read_parquet_table(spark, data_dir, table)
-    validate_source_schema(df)
+    require_source(df)
     return df.select(
         *[null_tokens(F.col(c).cast("string")).alias(c) for c in preset.SOURCE_COLUMNS],
         F.col(preset.EXTRACTED_AT),
@@ -90,7 +89,7 @@ def read_csv_raw(spark: SparkSession, path: str, multiline: bool = True) -> Data
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000null-sentinel\u0000")
+        .option("nullValue", NO_TEXT)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
@@ -123,27 +122,36 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
         .csv(path)
     )
 
 
+def _typed(column: str, kind: T.DataType) -> Column:
+    """The text as ``kind``; text that isn't one is damage, not a missing value, and fails the read."""
+    text = F.col(column)
+    if isinstance(kind, T.StringType):
+        return text
+    damaged = F.raise_error(F.concat(F.lit(f"{column} is not {kind.simpleString()}: "), text)).cast(kind)
+    return F.when(text.isNotNull() & text.try_cast(kind).isNull(), damaged).otherwise(text.try_cast(kind))
+
+
 def read_processed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A cleaned CSV written by :func:`write_csv`, typed by name with ``schema``."""
-    from .contracts import validate_processed_columns
+    from .contracts import require_cleaned
 
     _require_exists(spark, path)
     header = (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
     )
-    validate_processed_columns(header)
+    require_cleaned(header)
     text = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NO_TEXT)
         .csv(path)
     )
     text = text.toDF(*[c.lstrip("\ufeff") for c in text.columns])
-    return text.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select([_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])

@@ -8,7 +8,7 @@ import math
 import pytest
 
 from tenderlake.operators.cleaning import clean_records, parse_records, rejected_rows, to_staging
-from tenderlake.sources.contracts import DataValidationError, validate_processed_columns
+from tenderlake.sources.contracts import ContractError, require_cleaned
 from tenderlake import preset
 
 from rows import explained, raw_frame
@@ -18,23 +18,16 @@ def one(spark, **change):
     return parse_records(raw_frame(spark, change)).first()
 
 
-def test_negative_and_extreme_amounts_are_removed_zero_kept(spark):
-    raw = raw_frame(
-        spark,
-        {"CODIGO_PROCESO": "P-001", "MONTO_ESTIMADO": "0"},
-        {"CODIGO_PROCESO": "P-002", "MONTO_ESTIMADO": "-10"},
-        {"CODIGO_PROCESO": "P-003", "MONTO_ESTIMADO": "100000000000"},
-        {"CODIGO_PROCESO": "P-004", "MONTO_ESTIMADO": "2500"},
-    )
-    kept = sorted(r.CODIGO_PROCESO for r in clean_records(raw).collect())
-    assert kept == ["P-001", "P-004"]
+@pytest.mark.parametrize("amount,stays", [("-0.01", False), ("0.00", True), ("99999999999.99", True), ("1E+11", False), ("sin monto", False), (None, False)])
+def test_amounts_stay_from_zero_up_to_the_ceiling(spark, amount, stays):
+    assert clean_records(raw_frame(spark, {"MONTO_ESTIMADO": amount})).count() == stays
 
 
-def test_flags_dates_and_calendar_parts(spark):
-    r = clean_records(raw_frame(spark)).first()
-    assert (r.DIRIGIDO_MIPYMES, r.DIRIGIDO_MIPYMES_MUJERES, r.COMPRA_CONJUNTA) == (True, False, True)
-    assert (r.YEAR, r.MONTH, r.QUARTER) == (2026, 1, 1)
-    assert r.FECHA_PUBLICACION == dt.date(2026, 1, 15)
+@pytest.mark.parametrize("day,parts", [("2019-03-31", (2019, 3, 1)), ("2019-04-01", (2019, 4, 2)), ("2020-12-31", (2020, 12, 4)), ("2019-02-30", (None, None, None))])
+def test_calendar_parts_follow_the_date(spark, day, parts):
+    r = one(spark, FECHA_PUBLICACION=day)
+    assert (r.YEAR, r.MONTH, r.QUARTER) == parts
+    assert r.FECHA_PUBLICACION == (dt.date.fromisoformat(day) if parts[0] else None)
 
 
 def test_missing_text_stays_null(spark):
@@ -51,8 +44,8 @@ def test_flag_tokens(spark, text, expected):
 
 def test_unicode_white_space_is_stripped(spark):
     # Tab, no-break space and unit separator around the text; an all-blank value.
-    r = one(spark, UNIDAD_COMPRA="\t Unidad 1 \u001f", CARATULA="   ")
-    assert r.UNIDAD_COMPRA == "Unidad 1"
+    r = one(spark, UNIDAD_COMPRA="\t Oficina 9 \u001f", CARATULA="   ")
+    assert r.UNIDAD_COMPRA == "Oficina 9"
     assert r.CARATULA == ""
 
 
@@ -141,14 +134,14 @@ def test_cleaning_twice_changes_nothing(spark):
 
 def test_missing_source_column_names_every_missing_one(spark):
     raw = raw_frame(spark).drop("CODIGO_PROCESO", "URL")
-    with pytest.raises(DataValidationError, match="missing required columns: CODIGO_PROCESO, URL"):
+    with pytest.raises(ContractError, match="lacks CODIGO_PROCESO, URL"):
         clean_records(raw)
 
 
 def test_processed_header_needs_all_21_columns():
-    validate_processed_columns(["\ufeffCODIGO_PROCESO"] + preset.PROCESSED_COLUMNS[1:])
-    with pytest.raises(DataValidationError, match="missing required columns: QUARTER"):
-        validate_processed_columns(preset.PROCESSED_COLUMNS[:-1])
+    require_cleaned(["\ufeffCODIGO_PROCESO"] + preset.PROCESSED_COLUMNS[1:])
+    with pytest.raises(ContractError, match="lacks QUARTER"):
+        require_cleaned(preset.PROCESSED_COLUMNS[:-1])
 
 
 def test_staging_turns_blank_text_to_null_and_amounts_to_cents(spark):
@@ -174,3 +167,17 @@ def test_column_profile_of_empty_and_all_null_columns(spark):
     got = {r.column_name: r for r in column_profile(spark.createDataFrame(rows, "a string, b string")).collect()}
     assert (got["a"].non_null, got["a"].null_pct, got["a"].distinct_values) == (2, 33.33, 1)
     assert (got["b"].non_null, got["b"].null_pct, got["b"].distinct_values) == (0, 100.0, 0)
+
+
+def test_the_cleaned_file_keeps_blank_text_and_refuses_damage(spark, tmp_path):
+    from tenderlake.plans.cleaning import run_etl, staging_schema_for_cleaned
+    from tenderlake.sources.tables import read_processed_csv
+
+    path = str(tmp_path / "cleaned")
+    run_etl(raw_frame(spark, {"CARATULA": "  "}, {"CARATULA": None}, {"CARATULA": "x"}), path)
+    assert {r.CARATULA for r in read_processed_csv(spark, path, staging_schema_for_cleaned()).collect()} == {"", None, "x"}
+    file = next(f for f in (tmp_path / "cleaned").glob("*.csv"))
+    other = tmp_path / "damaged.csv"
+    other.write_text(file.read_text().replace("86250.75", "86x50.75", 1))
+    with pytest.raises(Exception, match="MONTO_ESTIMADO is not double"):
+        read_processed_csv(spark, str(other), staging_schema_for_cleaned()).collect()

@@ -40,7 +40,7 @@ def test_header_binding_quoted_records_and_tokens(spark):
     assert got["P-1"].CARATULA == 'Lote "A", parte\ndos'
     assert got["P-1"].MONEDA is None
     assert got["P-2"].UNIDAD_COMPRA is None
-    assert got["P-1"].UNIDAD_COMPRA == " Unidad 1 "
+    assert got["P-1"].UNIDAD_COMPRA == BASE["UNIDAD_COMPRA"]
 
 
 def test_written_cleaned_file_reads_back_equal(spark, small_dir):

@@ -18,8 +18,11 @@ def fact(spark, rows):
 
 def test_report_filter_on_currency_is_replaced_by_the_measure_filter(spark):
     f = fact(spark, [("A", "DOP", Decimal("10"), 2024), ("B", "DOP", Decimal("30"), 2024), ("C", "USD", Decimal("5"), 2024)])
-    r = ms.measures_with_override(f, ["Year"], "Currency", "USD").first()
+    r = ms.report_measures(f, ["Year"], "USD").first()
     assert (r.process_count, r.total_amount, r.base_currency_share) == (1, Decimal("40.00"), 2.0)
+    assert (r.average_amount, r.median_amount, r.base_processes, r.row_count) == (20.0, 20.0, 2, 1)
+    by_currency = {r.Currency: (r.process_count, r.total_amount) for r in ms.report_measures(f, ["Currency"], with_median=False).collect()}
+    assert by_currency == {"DOP": (2, Decimal("40.00")), "USD": (1, Decimal("40.00"))}
 
 
 def test_a_process_on_several_rows_counts_once(spark):

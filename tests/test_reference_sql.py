@@ -76,7 +76,6 @@ PAIRS = [
     (warehouse, "unmapped_units", "UNMAPPED_UNITS_SQL"),
     (warehouse, "unmapped_modalities", "UNMAPPED_MODALITIES_SQL"),
     (warehouse, "unmapped_statuses", "UNMAPPED_STATUSES_SQL"),
-    (warehouse, "star_refresh", "STAR_REFRESH_SQL"),
     (warehouse, "row_reconcile", "ROW_RECONCILE_SQL"),
     (warehouse, "persisted_diff", "PERSISTED_DIFF_SQL"),
     (warehouse, "warehouse_load_job", "WAREHOUSE_LOAD_JOB_SQL"),
@@ -100,3 +99,9 @@ def test_query_matches_reference_sql(spark, data_root, folder, module, query, sq
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     assert_same_rows(getattr(module, query)(spark, data_dir), getattr(module, sql), data_dir)
+
+
+def test_star_refresh_matches_reference_sql_but_for_its_ids(spark, small_dir):
+    fact = warehouse.star_refresh(spark, small_dir)
+    assert fact.select("Fact_ID").distinct().count() == fact.count()
+    assert_same_rows(fact.drop("Fact_ID"), warehouse.STAR_REFRESH_SQL, small_dir)
