@@ -27,6 +27,8 @@ from tenderlake.llm.words import mix, shingles, slices, split_words
 FREQUENT = 50_000
 #: Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 4_000_000
+#: 64-bit words of a set's parity sketch.
+SKETCH = 8
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -78,6 +80,15 @@ def _prefix(members: np.ndarray, order: Order, least: Fraction) -> np.ndarray:
     return order.first(members, n - -(-n * least.numerator // least.denominator) + 1) if n else members
 
 
+def _sketch(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
+
+    The sketches of two sets differ in no more bits than the sets do in shingles.
+    """
+    bits = np.bincount((mix(members) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
 def _lists(column: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in column])]).astype(np.int32)
     values = np.concatenate(column) if column else np.zeros(0, np.uint64)
@@ -85,14 +96,14 @@ def _lists(column: list[np.ndarray]) -> pa.Array:
 
 
 def _outline(words: int, order: Order, least: Fraction) -> Callable:
-    """Per document: size and fingerprint of its set, and its first shingles under an order."""
+    """Per document: size, fingerprint and sketch of its set, and its first shingles under an order."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, words):
             sums = [np.array([mix(s).sum(dtype=np.uint64), mix(~s).sum(dtype=np.uint64)]).tobytes() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.binary()), _lists([_prefix(s, order, least) for s in sets])],
-                ["doc_id", "n_shingles", "fingerprint", "first"],
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.binary()), _lists([_sketch(s) for s in sets]), _lists([_prefix(s, order, least) for s in sets])],
+                ["doc_id", "n_shingles", "fingerprint", "sketch", "first"],
             )
 
     return outline
@@ -138,14 +149,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: Fraction, work: Workspace
     return shared.where(F.expr(f"{den} * shared >= {num} * (n_shingles_a + n_shingles_b - shared)")).select("a", "b")
 
 
-def _met(here: DataFrame, others: DataFrame, least: Fraction) -> DataFrame:
+def _met(here: DataFrame, others: DataFrame, least: Fraction, sketched: bool = False) -> DataFrame:
     """Pairs of documents in one list, of different groups, that may still be similar enough.
 
     If the common shingle is their first, they share at most what follows it in either document.
+    Where both tables have sketches, these must not differ in more bits than similar sets can.
     """
     num, den = least.numerator, least.denominator
     x, y = here.alias("x"), others.alias("y")
     enough = F.expr(f"{den + num} * least(x.n - x.at, y.n - y.at) >= {num} * (x.n + y.n)")
+    if sketched:
+        apart = "+".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH))
+        enough &= F.expr(f"{den + num} * ({apart}) <= {den - num} * (x.n + y.n)")
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough)
     return met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
@@ -164,7 +179,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     Equal sets are grouped by fingerprint first. Then every document that shares a list with
     others is compared with one of them, which joins large families in work that grows with their
     size. Last, pairs in one list that are still in different groups are all compared. The place
-    of a common shingle in both orders bounds how many more there can be, which spares most pairs.
+    of a common shingle bounds how many more there can be, and sketches bound from below how many
+    differ: both spare most pairs, and none that is similar enough.
     """
     least = Fraction(similarity)
     work = Workspace(docs.sparkSession, "similar-documents")
@@ -173,18 +189,17 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     top = counts.orderBy(F.desc("seen"), "shingle").limit(frequent).collect()
     common = np.array([r.shingle for r in reversed(top)], np.int64).view(np.uint64)
 
-    outline = work.store(texts.mapInArrow(_outline(words, Order(common, 3), least), "doc_id long, n_shingles long, fingerprint binary, first array<long>"), "outline")
+    outline = work.store(texts.mapInArrow(_outline(words, Order(common, 3), least), "doc_id long, n_shingles long, fingerprint binary, sketch array<long>, first array<long>"), "outline")
     named = outline.where("doc_id is not null and n_shingles > 0")
-    equal = named.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    equal = work.store(named.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal")
     copies = work.store(named.select("fingerprint", F.col("doc_id").alias("a")).join(equal, "fingerprint").where("a <> b").select("a", "b").distinct(), "copies")
 
-    postings = named.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
+    distinct = named.join(equal, "fingerprint", "left").where("b is null or b = doc_id")
+    postings = distinct.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
     num, den = least.numerator, least.denominator
     lengths = [F.count("*").alias("docs"), F.sum("n").alias("sizes"), F.min(F.col("n") - F.col("at")).alias("rest")]
     met = postings.groupBy("shingle").agg(*lengths).where(f"docs > 2 or (docs = 2 and {den + num} * rest >= {num} * sizes)").select("shingle")
-    standing = copies.groupBy("a").agg(F.min("b").alias("b"))
-    lists = postings.join(met, "shingle").join(standing.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-    lists = work.store(lists.select("shingle", F.coalesce("b", "doc_id").alias("doc_id"), "n", "at").distinct(), "lists")
+    lists = work.store(postings.join(met, "shingle").select("shingle", "doc_id", "n", "at").distinct(), "lists")
 
     inside = texts.join(_unsettled(lists, None).select("doc_id").distinct(), "doc_id", "left_semi")
     sets = work.store_by(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "doc_id", "sets")
@@ -195,11 +210,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     links = copies.union(work.store(_similar(compared, sets, least, work), "similar"))
     groups = work.store(connected_components(links, work), "groups")
 
-    here = work.store(_unsettled(lists, groups), "unsettled")
+    sketches = distinct.select("doc_id", F.col("n_shingles").alias("n"), "sketch").distinct()
+    here = work.store(_unsettled(lists, groups).join(sketches, ["doc_id", "n"]), "unsettled")
     sizes = here.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     outside = here.join(largest, "shingle").where("component <> largest").drop("largest")
-    rest = _met(here, outside, least).join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
+    rest = _met(here, outside, least, sketched=True).join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.union(work.store(_similar(rest, sets, least, work), "similar"))
     groups = connected_components(links, work).select(F.col("id").alias("doc_id"), "component")
