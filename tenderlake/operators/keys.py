@@ -1,14 +1,10 @@
 """Dense, repeatable surrogate keys and lineage cuts.
 
-A global ``row_number`` sends every row to one task. For large inputs rows are instead
-range-partitioned on their ordering columns, materialised once in the shared checkpoint
-folder, numbered within each partition, and shifted by the number of rows in earlier
-partitions. The per-partition count table has one row per partition, so it is small
-whatever the data size. Materialising matters: range boundaries come from a sample, so two
+A global ``row_number`` sends every row to one task. Here rows are range-partitioned on their
+ordering columns, written once to the shared folder, numbered within each partition, and shifted
+by the number of rows in earlier partitions. The count table has one row per partition, so it is
+small whatever the data size. Materialising matters: range boundaries come from a sample, so two
 computations of the same ordering could cut partitions differently and disagree.
-
-Inputs whose size has been checked to be small (a dimension) are numbered with one ordered
-``row_number``; ordering on a unique key makes that repeatable without materialising.
 """
 
 from __future__ import annotations
@@ -18,39 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-
-
-# Inputs up to this many rows are numbered in one ordered window.
-IN_TASK_ROWS = 2_000_000
+from ..session import fresh_path
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it back.
+    """Write ``df`` once to a new folder under the session's shared one, and read it back.
 
-    This cuts the lineage, so later actions do not recompute it and a lost executor does not
-    take the data with it. The frame is persisted while it is written, so it is computed once.
+    Later actions then don't compute it again, and a lost executor does not take it along.
     """
-    shared_dir(df.sparkSession)
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
-def number_small(df: DataFrame, order: Sequence[str], key: str, start: int = 1, key_type: str = "bigint") -> DataFrame:
-    """Number a checked-small ``df`` whose ``order`` columns are a unique key."""
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.select((F.row_number().over(w) + F.lit(start - 1)).cast(key_type).alias(key), *[F.col(f"`{c}`") for c in df.columns])
-
-
-def number_unique(df: DataFrame, order: Sequence[str], key: str, start: int = 1, key_type: str = "bigint") -> DataFrame:
-    """Number rows whose ``order`` columns are a unique key: in one window when the input is
-    at most ``IN_TASK_ROWS`` rows (checked), else distributed."""
-    if df.limit(IN_TASK_ROWS + 1).count() <= IN_TASK_ROWS:
-        return number_small(df, order, key, start, key_type)
-    return number_rows(df, order, key, start, key_type)
+    path = fresh_path(df.sparkSession, "numbered")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], key: str, start: int = 1, key_type: str = "bigint") -> DataFrame:

@@ -1,15 +1,12 @@
-"""Exact interpolated quantiles per group that stay distributed when one group is huge.
-
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. With
-99.9% of rows in one currency that is one task holding the whole table. Here the values are
-range-partitioned on (group, value), so a hot group is spread over many tasks; each task
-numbers its rows, a small per-(partition, group) count table turns those local numbers into
-global ranks, and only the rows at the needed ranks survive. The result is exact and uses
-linear interpolation between order statistics: for probability q over n values the position
-is q * (n - 1), counted from 0.
-
-When every group is provably small (a count per group is taken first), the single-pass
-``percentile`` aggregate is used instead; the threshold bounds what one task holds.
+"""Exact interpolated quantiles per group, by one method whatever the size.
+
+Rows are counted per (group, value) first, so a common value collapses to one row in every task.
+The counts then fall into ranges of values about one percent wide. A running total over a group's
+ranges, of which there are a few thousand, tells which ranges hold the ranks asked for, and only
+their values are put in order. A group with nearly all rows is thus spread over many tasks.
+
+The result uses linear interpolation between order statistics: for probability q over n values the
+position is q * (n - 1), counted from 0. Infinities are ordinary values, and NaN is the greatest.
 """
 
 from __future__ import annotations
@@ -19,92 +16,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
-
-# Largest group the in-memory ``percentile`` aggregate may hold in one task.
-IN_TASK_VALUES = 2_000_000
+# Ranges of values per doubling.
+STEPS = 64
+# Above minus the binary logarithm of the least positive double.
+LOWEST = 1100
 
 
-def _label(q: float) -> str:
-    return f"q{round(q * 1_000_000)}"
+def _range_of(v: Column) -> Column:
+    """A number for the value's range that never falls when the value rises."""
+    size = F.least(F.log2(F.abs(v)), F.lit(2000.0))
+    step = F.floor((size + LOWEST) * STEPS)
+    return F.when(v == 0, 0).when(v < 0, -step).otherwise(step).cast("long")
 
 
 def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     return F.when((frac == 0) | (lo == hi), lo).otherwise((1 - frac) * lo + frac * hi)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    in_task_values: int = IN_TASK_VALUES,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One row per group that has a non-null value: the group columns and one column per
     probability (named by ``names``), each the exact interpolated quantile as a double.
 
     Groups with no non-null value do not appear; callers left-join onto their groups.
     """
-    names = list(names) if names else [_label(q) for q in probs]
-    by = list(by)
-    vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = vals.groupBy(*by).count().agg(F.max("count")).first()[0] if by else vals.count()
-    if largest is None or largest == 0:
-        return _empty_result(df, by, names)
-    if largest <= in_task_values:
-        aggs = [F.percentile(F.col("_v"), F.lit(q)).alias(n) for q, n in zip(probs, names)]
-        if by:
-            return vals.groupBy(*by).agg(*aggs)
-        return vals.agg(*aggs)
-    return _distributed_quantiles(vals, by, probs, names)
-
-
-def _empty_result(df: DataFrame, by: list[str], names: list[str]) -> DataFrame:
-    cols = [F.col(c) for c in by] + [F.lit(None).cast("double").alias(n) for n in names]
-    return df.select(*cols).where(F.lit(False))
-
-
-def _distributed_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float], names: list[str]) -> DataFrame:
-    from .keys import materialize
-
-    spark = vals.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        vals.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in by], F.col("_v"))
-        .sortWithinPartitions(*by, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    # Materialise once: the range boundaries come from a sample, and the counts and the
-    # row numbers must be computed over the same cut.
-    ordered = materialize(ordered)
-    stats = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n_part"), F.min("_mid").alias("_first"))
-    grp = Window.partitionBy(*by)
-    before = grp.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n_part").over(before), F.lit(0))).withColumn(
-        "_n", F.sum("_n_part").over(grp)
-    )
-    # The ranks each group needs: floor and ceiling of q * (n - 1) for every q.
-    targets = []
-    for q, n in zip(probs, names):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        targets.append(F.struct(F.lit(n).alias("name"), F.floor(pos).alias("rank"), F.lit("lo").alias("side")))
-        targets.append(F.struct(F.lit(n).alias("name"), F.ceil(pos).alias("rank"), F.lit("hi").alias("side")))
-    wanted = (
-        stats.select("_pid", *by, "_offset", "_n_part", "_first", "_n", F.explode(F.array(*targets)).alias("t"))
-        .select("_pid", *by, "_offset", "_n_part", "_first", "_n", "t.*")
-        .where((F.col("rank") >= F.col("_offset")) & (F.col("rank") < F.col("_offset") + F.col("_n_part")))
-        .withColumn("_mid", F.col("_first") + F.col("rank") - F.col("_offset"))
+    groups = [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)] or [F.lit(0).alias("_g0")]
+    keys = [f"_g{i}" for i in range(len(groups))]
+    counts = (
+        df.select(*groups, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(F.count(F.lit(1)).alias("_count"))
+        .withColumn("_range", _range_of(F.col("_v")))
     )
-    wanted = wanted.select("_pid", "_mid", "name", "side", "_n")
-    picked = ordered.join(broadcast_if_small(wanted), on=["_pid", "_mid"], how="inner")
-    agg = []
-    for q, n in zip(probs, names):
-        lo = F.max(F.when((F.col("name") == n) & (F.col("side") == "lo"), F.col("_v")))
-        hi = F.max(F.when((F.col("name") == n) & (F.col("side") == "hi"), F.col("_v")))
-        pos = F.lit(q) * (F.max("_n") - 1)
-        agg.append(_interpolate(lo, hi, pos - F.floor(pos)).alias(n))
-    if by:
-        return picked.groupBy(*by).agg(*agg)
-    return picked.agg(*agg)
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_in_range").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_count").alias("_in_range"))
+    ranges = ranges.withColumn("_n", F.sum("_in_range").over(group)).withColumn("_before", upto - F.col("_in_range"))
+
+    positions = [F.lit(float(q)) * (F.col("_n") - 1) for q in probs]
+    ranks = [rank for p in positions for rank in (F.floor(p), F.ceil(p))]
+
+    def holds(rank: Column, before: str, rows: str) -> Column:
+        return (rank >= F.col(before)) & (rank < F.col(before) + F.col(rows))
+
+    wanted = ranges.where(F.exists(F.array(*ranks), lambda r: holds(r, "_before", "_in_range")))
+    wanted = wanted.select(*[F.col(k).alias(f"_w{k}") for k in keys], F.col("_range").alias("_w"), "_n", "_before")
+    same = F.col("_range") == F.col("_w")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_w{k}"))
+    inside = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.join(wanted, same).withColumn("_at", F.col("_before") + F.sum("_count").over(inside) - F.col("_count"))
+
+    found = [F.max(F.when(holds(rank, "_at", "_count"), F.col("_v"))).alias(f"_r{i}") for i, rank in enumerate(ranks)]
+    picked = placed.groupBy(*keys).agg(F.max("_n").alias("_n"), *found)
+    results = [_interpolate(F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}"), p - F.floor(p)).alias(n) for i, (p, n) in enumerate(zip(positions, names, strict=True))]
+    return picked.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], *results)

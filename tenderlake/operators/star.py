@@ -2,8 +2,8 @@
 
 Each natural key is normalised once, by one function used on both sides of every join, so a
 null or empty exception type maps to the placeholder in the dimension and in the fact alike
-and no staging row is lost to a mismatch. Dimensions are small (one row per distinct natural
-value) and are broadcast into the fact joins after a size check.
+and no staging row is lost to a mismatch. Dimensions have one row per distinct natural
+value; Spark broadcasts them into the fact joins as long as their size in bytes allows.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from .joins import BROADCAST_ROWS, broadcast_if_small, side
-from .keys import number_rows, number_small, number_unique
+from .keys import materialize, number_rows
 
 
 class UnmappedKeyError(RuntimeError):
@@ -55,7 +54,7 @@ def unit_dimension(staging: DataFrame) -> DataFrame:
         .agg(F.max(F.coalesce(F.col(preset.UNIT_NAME), F.lit(preset.UNSPECIFIED))).alias("Unit_Name"))
         .select("Unit_Code", F.substring("Unit_Name", 1, preset.UNIT_NAME_MAX_CHARS).alias("Unit_Name"))
     )
-    return number_unique(names, ["Unit_Code"], "Unit_Key", key_type="int").select("Unit_Key", "Unit_Code", "Unit_Name")
+    return number_rows(names, ["Unit_Code"], "Unit_Key", key_type="int").select("Unit_Key", "Unit_Code", "Unit_Name")
 
 
 def modality_dimension(staging: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def modality_dimension(staging: DataFrame) -> DataFrame:
         modality_name(F.col(preset.MODALITY)).alias("Modality_Name"),
         exception_type(F.col(preset.EXCEPTION_TYPE)).alias("Exception_Type"),
     ).distinct()
-    return number_unique(pairs, ["Modality_Name", "Exception_Type"], "Modality_Key", key_type="int").select(
+    return number_rows(pairs, ["Modality_Name", "Exception_Type"], "Modality_Key", key_type="int").select(
         "Modality_Key", "Modality_Name", "Exception_Type"
     )
 
@@ -72,25 +71,25 @@ def modality_dimension(staging: DataFrame) -> DataFrame:
 def status_dimension(staging: DataFrame) -> DataFrame:
     """One row per distinct normalised status."""
     names = staging.select(status_name(F.col(preset.STATUS)).alias("Status_Name")).distinct()
-    return number_unique(names, ["Status_Name"], "Status_Key", key_type="int").select("Status_Key", "Status_Name")
+    return number_rows(names, ["Status_Name"], "Status_Key", key_type="int").select("Status_Key", "Status_Name")
 
 
 def unmapped_units(staging: DataFrame, units: DataFrame) -> DataFrame:
     """Staging rows whose unit code has no dimension row (a null code never matches)."""
-    keys = broadcast_if_small(units.select(F.col("Unit_Code").alias("_code")))
+    keys = units.select(F.col("Unit_Code").alias("_code"))
     return staging.join(keys, staging[preset.UNIT_CODE] == keys["_code"], "left_anti")
 
 
 def unmapped_modalities(staging: DataFrame, modalities: DataFrame) -> DataFrame:
     """Staging rows whose normalised (modality, exception type) has no dimension row."""
-    keys = broadcast_if_small(modalities.select(F.col("Modality_Name").alias("_m"), F.col("Exception_Type").alias("_e")))
+    keys = modalities.select(F.col("Modality_Name").alias("_m"), F.col("Exception_Type").alias("_e"))
     cond = (modality_name(staging[preset.MODALITY]) == keys["_m"]) & (exception_type(staging[preset.EXCEPTION_TYPE]) == keys["_e"])
     return staging.join(keys, cond, "left_anti")
 
 
 def unmapped_statuses(staging: DataFrame, statuses: DataFrame) -> DataFrame:
     """Staging rows whose normalised status has no dimension row."""
-    keys = broadcast_if_small(statuses.select(F.col("Status_Name").alias("_s")))
+    keys = statuses.select(F.col("Status_Name").alias("_s"))
     return staging.join(keys, status_name(staging[preset.STATUS]) == keys["_s"], "left_anti")
 
 
@@ -113,11 +112,11 @@ FACT_COLUMNS = [
 
 def fact_rows(staging: DataFrame, dims: "Dimensions") -> DataFrame:
     """Fact rows without their ID: staging rows with a unit code and a process code, natural
-    keys swapped for surrogate keys through three equi-joins, broadcast when checked small."""
+    keys swapped for surrogate keys through three equi-joins."""
     s = staging.where(F.col(preset.UNIT_CODE).isNotNull() & F.col(preset.CODE).isNotNull())
-    u = side(dims.units.select(F.col("Unit_Code").alias("_uc"), "Unit_Key"), dims.small)
-    m = side(dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), "Modality_Key"), dims.small)
-    st = side(dims.statuses.select(F.col("Status_Name").alias("_sn"), "Status_Key"), dims.small)
+    u = dims.units.select(F.col("Unit_Code").alias("_uc"), "Unit_Key")
+    m = dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), "Modality_Key")
+    st = dims.statuses.select(F.col("Status_Name").alias("_sn"), "Status_Key")
     joined = (
         s.join(u, s[preset.UNIT_CODE] == u["_uc"], "inner")
         .join(m, (modality_name(s[preset.MODALITY]) == m["_mn"]) & (exception_type(s[preset.EXCEPTION_TYPE]) == m["_et"]), "inner")
@@ -157,87 +156,49 @@ def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = False)
 
 @dataclass
 class Dimensions:
-    """The three dimensions, persisted, and whether all passed the broadcast size check."""
+    """The three dimensions with their keys."""
 
     units: DataFrame
     modalities: DataFrame
     statuses: DataFrame
-    small: bool
-    cached: tuple = ()
-
-    def release(self) -> None:
-        """Drop the cached frames once the star has been written."""
-        for df in self.cached:
-            df.unpersist()
 
 
 def dimensions(staging: DataFrame) -> Dimensions:
-    """All three dimensions from one pass over staging, persisted and size-checked.
+    """All three dimensions from one pass over staging, numbered together and written once.
 
     Each staging row contributes its natural values tagged by dimension; one grouped
     aggregation (partial, before the shuffle) yields the distinct modality pairs and
-    statuses and each unit code's greatest name. The result, one row per dimension member,
-    is persisted; its per-dimension counts are the size check for numbering and broadcasting.
+    statuses and each unit code's greatest name. The members are numbered in one order, first by
+    dimension, so each dimension's keys are its numbers from its first one on.
     """
     code = F.col(preset.UNIT_CODE)
-    none = F.lit(None).cast("string")
+    no_text, no_code = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def member(dim: str, code: Column, k1: Column, k2: Column, v: Column) -> Column:
+        return F.struct(F.lit(dim).alias("dim"), code.alias("code"), k1.alias("k1"), k2.alias("k2"), v.alias("v"))
+
+    unit_name = F.coalesce(F.col(preset.UNIT_NAME), F.lit(preset.UNSPECIFIED))
+    pair = modality_name(F.col(preset.MODALITY)), exception_type(F.col(preset.EXCEPTION_TYPE))
     tagged = F.array(
-        F.when(
-            code.isNotNull(),
-            F.struct(
-                F.lit("unit").alias("dim"),
-                code.cast("string").alias("k1"),
-                none.alias("k2"),
-                F.coalesce(F.col(preset.UNIT_NAME), F.lit(preset.UNSPECIFIED)).alias("v"),
-            ),
-        ),
-        F.struct(
-            F.lit("modality").alias("dim"),
-            modality_name(F.col(preset.MODALITY)).alias("k1"),
-            exception_type(F.col(preset.EXCEPTION_TYPE)).alias("k2"),
-            none.alias("v"),
-        ),
-        F.struct(F.lit("status").alias("dim"), status_name(F.col(preset.STATUS)).alias("k1"), none.alias("k2"), none.alias("v")),
+        F.when(code.isNotNull(), member("unit", code, no_text, no_text, unit_name)),
+        member("modality", no_code, *pair, no_text),
+        member("status", no_code, status_name(F.col(preset.STATUS)), no_text, no_text),
     )
-    members = (
-        staging.select(F.explode(tagged).alias("t"))
-        .where(F.col("t").isNotNull())
-        .select("t.*")
-        .groupBy("dim", "k1", "k2")
-        .agg(F.max("v").alias("v"))
-        .persist()
+    found = staging.select(F.explode(tagged).alias("t")).where(F.col("t").isNotNull()).select("t.*")
+    order = ["dim", "code", "k1", "k2"]
+    members = materialize(number_rows(found.groupBy(*order).agg(F.max("v").alias("v")), order, "n"))
+    first = {r.dim: r.first for r in members.groupBy("dim").agg(F.min("n").alias("first")).collect()}
+
+    def of(dim: str, key: str, *columns: Column) -> DataFrame:
+        number = (F.col("n") - F.lit(first.get(dim, 1)) + 1).cast("int")
+        return members.where(F.col("dim") == dim).select(number.alias(key), *columns)
+
+    unit = F.col("code").alias("Unit_Code"), F.substring("v", 1, preset.UNIT_NAME_MAX_CHARS).alias("Unit_Name")
+    return Dimensions(
+        of("unit", "Unit_Key", *unit),
+        of("modality", "Modality_Key", F.col("k1").alias("Modality_Name"), F.col("k2").alias("Exception_Type")),
+        of("status", "Status_Key", F.col("k1").alias("Status_Name")),
     )
-    sizes = {r.dim: r["count"] for r in members.groupBy("dim").count().collect()}
-    small = all(sizes.get(d, 0) <= BROADCAST_ROWS for d in ("unit", "modality", "status"))
-
-    cached = [members]
-
-    def numbered(df: DataFrame, order: list[str], key: str, dim_name: str) -> DataFrame:
-        if sizes.get(dim_name, 0) <= BROADCAST_ROWS:
-            out = number_small(df, order, key, key_type="int").persist()
-        else:
-            out = number_rows(df, order, key, key_type="int").persist()
-        cached.append(out)
-        return out
-
-    units = numbered(
-        members.where(F.col("dim") == "unit").select(
-            F.col("k1").cast("int").alias("Unit_Code"), F.substring("v", 1, preset.UNIT_NAME_MAX_CHARS).alias("Unit_Name")
-        ),
-        ["Unit_Code"],
-        "Unit_Key",
-        "unit",
-    ).select("Unit_Key", "Unit_Code", "Unit_Name")
-    modalities = numbered(
-        members.where(F.col("dim") == "modality").select(F.col("k1").alias("Modality_Name"), F.col("k2").alias("Exception_Type")),
-        ["Modality_Name", "Exception_Type"],
-        "Modality_Key",
-        "modality",
-    ).select("Modality_Key", "Modality_Name", "Exception_Type")
-    statuses = numbered(
-        members.where(F.col("dim") == "status").select(F.col("k1").alias("Status_Name")), ["Status_Name"], "Status_Key", "status"
-    ).select("Status_Key", "Status_Name")
-    return Dimensions(units, modalities, statuses, small, tuple(cached))
 
 
 @dataclass
@@ -267,9 +228,9 @@ class GuardReport:
 
 def guard(staging: DataFrame, dims: Dimensions) -> GuardReport:
     """Count the staging rows that have no process code or that a dimension can't map, in one pass."""
-    uk = side(dims.units.select(F.col("Unit_Code").alias("_uc"), F.lit(True).alias("_u")), dims.small)
-    mk = side(dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), F.lit(True).alias("_m")), dims.small)
-    sk = side(dims.statuses.select(F.col("Status_Name").alias("_sn"), F.lit(True).alias("_s")), dims.small)
+    uk = dims.units.select(F.col("Unit_Code").alias("_uc"), F.lit(True).alias("_u"))
+    mk = dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), F.lit(True).alias("_m"))
+    sk = dims.statuses.select(F.col("Status_Name").alias("_sn"), F.lit(True).alias("_s"))
     j = (
         staging.join(uk, staging[preset.UNIT_CODE] == uk["_uc"], "left")
         .join(mk, (modality_name(staging[preset.MODALITY]) == mk["_mn"]) & (exception_type(staging[preset.EXCEPTION_TYPE]) == mk["_et"]), "left")
@@ -290,6 +251,6 @@ def require_mapped(report: GuardReport) -> None:
 
 
 def build_star(staging: DataFrame, dense_ids: bool = False) -> Star:
-    """The three dimensions (persisted) and the fact (lazy, written once by the caller)."""
+    """The three dimensions and the fact (lazy, written once by the caller)."""
     dims = dimensions(staging)
     return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims, dense_ids), dims)

@@ -1,7 +1,7 @@
 """Audit reports over the saved fact: spending concentration and amount outliers.
 
 Both aggregate first (per unit and year, or per unit) so that the wide fact is scanned once
-and only small per-group tables are joined back, broadcast after a size check.
+and only small per-group tables are joined back.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
 from ..operators.quantiles import exact_quantiles
 from .warehouse_reports import AMOUNT, CODE, _base_amounts, fact
 
@@ -54,10 +53,10 @@ def amount_outliers(spark: SparkSession, data_dir: str, threshold: float = 10.0)
     base = _base_amounts(fact(spark, data_dir)).where(F.col("Unit_Key").isNotNull())
     rows = base.select("Fact_ID", CODE, "Unit_Key", F.col(AMOUNT).cast("double").alias("amount"))
     med = exact_quantiles(rows, ["Unit_Key"], "amount", [0.5], ["unit_median"])
-    with_med = rows.join(broadcast_if_small(med), "Unit_Key")
+    with_med = rows.join(med, "Unit_Key")
     dev = with_med.select("Unit_Key", F.abs(F.col("amount") - F.col("unit_median")).alias("dev"))
     mad = exact_quantiles(dev, ["Unit_Key"], "dev", [0.5], ["unit_mad"])
-    scored = with_med.join(broadcast_if_small(mad), "Unit_Key").where(F.col("unit_mad") > 0)
+    scored = with_med.join(mad, "Unit_Key").where(F.col("unit_mad") > 0)
     z = (F.col("amount") - F.col("unit_median")) / (F.lit(MAD_TO_SIGMA) * F.col("unit_mad"))
     return scored.select("Fact_ID", CODE, "Unit_Key", "amount", "unit_median", "unit_mad", z.alias("robust_z")).where(
         F.col("robust_z") > threshold

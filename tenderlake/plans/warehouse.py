@@ -190,24 +190,21 @@ def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = False) -
     """
     staging = wh.read(preset.STAGING_TABLE)
     star = st.build_star(staging, dense_ids)
-    try:
-        report = st.guard(staging, star.dims)
-        if strict:
-            st.require_mapped(report)
-        if not report.clean:
-            log.warning("staging rows left out of the fact: %s", report)
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        built = {preset.UNIT_TABLE: star.units, preset.MODALITY_TABLE: star.modalities, preset.STATUS_TABLE: star.statuses, preset.FACT_TABLE: star.fact}
-        paths = {name: _write_version(wh, name, df, f"{wh.location}/star/{version}/{name}") for name, df in built.items()}
-        units, modalities, statuses, fact = (wh.spark.read.parquet(path) for path in paths.values())
-        audit = audit_constraints({"wh_unit": units, "wh_modality": modalities, "wh_status": statuses, "wh_fact": fact}, small_dimensions=star.dims.small)
-        require_no_violations(audit)
-        rows = fact.count()
-        if rows + report.left_out != report.staging_rows:
-            raise ReconciliationError(f"{report.staging_rows} staging rows gave {rows} fact rows and {report.left_out} left out")
-        wh.commit_star(version)
-    finally:
-        star.dims.release()
+    report = st.guard(staging, star.dims)
+    if strict:
+        st.require_mapped(report)
+    if not report.clean:
+        log.warning("staging rows left out of the fact: %s", report)
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    built = {preset.UNIT_TABLE: star.units, preset.MODALITY_TABLE: star.modalities, preset.STATUS_TABLE: star.statuses, preset.FACT_TABLE: star.fact}
+    paths = {name: _write_version(wh, name, df, f"{wh.location}/star/{version}/{name}") for name, df in built.items()}
+    units, modalities, statuses, fact = (wh.spark.read.parquet(path) for path in paths.values())
+    audit = audit_constraints({"wh_unit": units, "wh_modality": modalities, "wh_status": statuses, "wh_fact": fact})
+    require_no_violations(audit)
+    rows = fact.count()
+    if rows + report.left_out != report.staging_rows:
+        raise ReconciliationError(f"{report.staging_rows} staging rows gave {rows} fact rows and {report.left_out} left out")
+    wh.commit_star(version)
     _follow(wh)
     log.info("fact rows: %d", rows)
     return RefreshResult(report, rows)

@@ -1,7 +1,7 @@
 """Reports over the saved warehouse: the fact's checks, KPIs, measures and trends.
 
-The fact is large and grows with the data; the three dimensions are small and fixed, so
-they are broadcast after a row-count check. Each function takes ``(spark, data_dir)``.
+The fact is large and grows with the data. Spark broadcasts the dimensions into its joins as long
+as their size in bytes allows. Each function takes ``(spark, data_dir)``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..operators import measures as ms
-from ..operators.joins import broadcast_if_small, side
 from ..operators.profiling import top_values
 from ..operators.quantiles import exact_quantiles
 from ..sources.tables import read_parquet_table
@@ -83,7 +82,7 @@ def _with_dimension_markers(f: DataFrame, spark: SparkSession, data_dir: str) ->
     """The fact with one marker per dimension: true when its key has a dimension row."""
     for key, table in (("Unit_Key", "wh_unit"), ("Modality_Key", "wh_modality"), ("Status_Key", "wh_status")):
         keys = dim(spark, data_dir, table).select(F.col(key).alias(f"_{key}"), F.lit(True).alias(f"_has_{key}")).distinct()
-        f = f.join(broadcast_if_small(keys), f[key] == keys[f"_{key}"], "left").drop(f"_{key}")
+        f = f.join(keys, f[key] == keys[f"_{key}"], "left").drop(f"_{key}")
     return f
 
 
@@ -130,13 +129,11 @@ WAREHOUSE_RULES = [
 _FK_TABLES = {"Unit_Key": "wh_unit", "Modality_Key": "wh_modality", "Status_Key": "wh_status"}
 
 
-def audit_constraints(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES, small_dimensions: bool | None = None) -> DataFrame:
+def audit_constraints(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES) -> DataFrame:
     """One row per rule with its violation count (0 included).
 
     Row rules (not null, length, foreign key) run as one aggregation per table; each
-    uniqueness rule is one grouped count of the column. Dimension keys are broadcast into
-    the foreign-key check when ``small_dimensions`` says a size check already proved them
-    small, or when their own check here does.
+    uniqueness rule is one grouped count of the column.
     """
     parts: list[DataFrame] = []
     for table, df in tables.items():
@@ -147,7 +144,6 @@ def audit_constraints(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES, small
                 for col, dim_table in _FK_TABLES.items():
                     if (table, col, "foreign_key", None) in row_rules:
                         keys = tables[dim_table].select(F.col(col).alias(f"_{col}"), F.lit(True).alias(f"_has_{col}")).distinct()
-                        keys = broadcast_if_small(keys) if small_dimensions is None else side(keys, small_dimensions)
                         src = src.join(keys, src[col] == keys[f"_{col}"], "left").drop(f"_{col}")
             exprs = []
             for _, col, rule, limit in row_rules:
@@ -293,12 +289,12 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_modality_name(f: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     names = dim(spark, data_dir, "wh_modality").select(F.col("Modality_Key").alias("_mk"), "Modality_Name")
-    return f.join(broadcast_if_small(names), f["Modality_Key"] == F.col("_mk"), "left").drop("_mk")
+    return f.join(names, f["Modality_Key"] == F.col("_mk"), "left").drop("_mk")
 
 
 def _with_status_name(f: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     names = dim(spark, data_dir, "wh_status").select(F.col("Status_Key").alias("_sk"), "Status_Name")
-    return f.join(broadcast_if_small(names), f["Status_Key"] == F.col("_sk"), "left").drop("_sk")
+    return f.join(names, f["Status_Key"] == F.col("_sk"), "left").drop("_sk")
 
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +328,7 @@ def top_units(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     per_unit = fact(spark, data_dir).groupBy("Unit_Key", CODE).agg(F.count(F.lit(1)).alias("n"))
     per_unit = per_unit.groupBy("Unit_Key").agg(F.sum("n").cast("bigint").alias("row_count"), F.count(CODE).alias("process_count"))
     units = dim(spark, data_dir, "wh_unit").select("Unit_Key", "Unit_Code", "Unit_Name")
-    joined = per_unit.join(broadcast_if_small(units), "Unit_Key", "inner")
+    joined = per_unit.join(units, "Unit_Key", "inner")
     top = joined.orderBy(F.col("row_count").desc(), F.col("Unit_Code").asc()).limit(k)
     w = Window.orderBy(F.col("row_count").desc(), F.col("Unit_Code").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "Unit_Code", "Unit_Name", "row_count", "process_count")
@@ -401,7 +397,7 @@ def running_total_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unit_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(dim(spark, data_dir, "wh_unit").select("Unit_Key", "Unit_Code", "Unit_Name"))
+    return dim(spark, data_dir, "wh_unit").select("Unit_Key", "Unit_Code", "Unit_Name")
 
 
 def unit_ranking_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -600,7 +596,7 @@ def slice_measures(
 
     ``by`` and ``where`` may use any fact column and the dimension columns Unit_Code,
     Unit_Name, Modality_Name, Exception_Type and Status_Name; only the dimensions they
-    mention are joined (left joins, broadcast after a size check, so a fact row with an
+    mention are joined (left joins, so a fact row with an
     unmatched key keeps a null name). The filter applies before aggregation, so a filter on
     a dimension reaches the fact.
     """
@@ -614,7 +610,7 @@ def slice_measures(
             needed.setdefault(table, (key, []))[1].append(col)
     for table, (key, cols) in needed.items():
         d = dim(spark, data_dir, table).select(F.col(key).alias(f"_{key}"), *cols)
-        f = f.join(broadcast_if_small(d), f[key] == F.col(f"_{key}"), "left").drop(f"_{key}")
+        f = f.join(d, f[key] == F.col(f"_{key}"), "left").drop(f"_{key}")
     if where is not None:
         f = f.where(where)
     return ms.report_measures(f, by, currency, with_median=with_median)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["procurement_raw", "procurement_delta", "wh_fact", "wh_unit", "wh_modality", "wh_status"]
+TABLES = ["procurement_raw", "procurement_delta", "procurement_awards", "wh_fact", "wh_unit", "wh_modality", "wh_status"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -52,7 +52,7 @@ def _key(row):
             elif math.isinf(v):
                 out.append((1, str(v)))
             else:
-                out.append((1, f"{v:.6e}"))
+                out.append((1, f"{v:.10e}"))
         elif v is None:
             out.append((0, ""))
         else:

@@ -52,7 +52,7 @@ def test_distributed_quantiles_with_a_hot_group(spark):
     hot = rng.normal(size=4000)
     rows = [("hot", float(v)) for v in hot] + [(f"g{i % 50}", float(v)) for i, v in enumerate(rng.normal(size=8000))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
-    got = {r.g: r.m for r in exact_quantiles(df, ["g"], "v", [0.5], ["m"], in_task_values=0).collect()}
+    got = {r.g: r.m for r in exact_quantiles(df, ["g"], "v", [0.5], ["m"]).collect()}
     assert got["hot"] == np.quantile(hot, 0.5)
     assert len(got) == 51
 

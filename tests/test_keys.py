@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tenderlake.operators.keys import number_rows, number_unique
+from tenderlake.operators.keys import number_rows
 
 
 def test_dense_and_repeatable_across_partitionings(spark):
@@ -15,11 +15,3 @@ def test_dense_and_repeatable_across_partitionings(spark):
         assert [r[0] for r in rows] == list(range(1, 501))
         results.append(rows)
     assert results[0] == results[1]
-
-
-def test_unique_keys_small_and_large_paths_agree(spark):
-    df = spark.createDataFrame([(f"n{i:03d}",) for i in range(200)], "name string").repartition(5)
-    small = {r.name: r.k for r in number_unique(df, ["name"], "k").collect()}
-    large = {r.name: r.k for r in number_rows(df, ["name"], "k").collect()}
-    assert small == large
-    assert sorted(small.values()) == list(range(1, 201))

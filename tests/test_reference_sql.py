@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tenderlake.plans import audits, cleaning, delta, kpis, profiling, warehouse, warehouse_reports
+from tenderlake.plans import audits, awards, cleaning, delta, kpis, profiling, warehouse, warehouse_reports
 from tenderlake.streaming import delta_stream
 
 from compare import assert_same_rows
@@ -87,6 +87,8 @@ PAIRS = [
     (delta_stream, "delta_stream_daily_kpis", "DELTA_STREAM_DAILY_KPIS_SQL"),
     (audits, "unit_concentration_by_year", "UNIT_CONCENTRATION_BY_YEAR_SQL"),
     (audits, "amount_outliers", "AMOUNT_OUTLIERS_SQL"),
+    (awards, "award_gap_by_unit", "AWARD_GAP_BY_UNIT_SQL"),
+    (awards, "supplier_concentration", "SUPPLIER_CONCENTRATION_SQL"),
 ]
 
 
