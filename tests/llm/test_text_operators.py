@@ -71,6 +71,17 @@ def test_repeated_passages_are_found_and_clean_documents_left_alone(make_docs, p
     assert all(r.same_words >= 0.8 * (r.end_word - r.first_word) for r in rows)
 
 
+@pytest.mark.parametrize("every", [6, 10])
+def test_passages_with_evenly_spread_changes_are_all_found(make_docs, prose, every):
+    texts = []
+    for i in range(20):
+        passage = prose(200 + i, 59)
+        changed = [w if j % every != every - 1 else f"new{j}" for j, w in enumerate(passage)]
+        texts += [" ".join([f"{w}{i}" for w in prose(300 + i, 40)] + part) for part in (passage, [f"x{i}", *changed])]
+    rows = repeated_passages(make_docs(texts)).where("not original").collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(2 * i + 1, 2 * i) for i in range(20)}
+
+
 def test_quality_on_held_out_labels(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1").select("doc_id", F.col("quality").alias("label")), "doc_id")
