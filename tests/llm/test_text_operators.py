@@ -82,6 +82,14 @@ def test_passages_with_evenly_spread_changes_are_all_found(make_docs, prose, eve
     assert {(r.doc_id, r.other_id) for r in rows} == {(2 * i + 1, 2 * i) for i in range(20)}
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(make_docs, prose):
+    one, two = prose(400, 30), prose(401, 30)
+    own = lambda i: [f"{w}{i}" for w in prose(402, 40)]
+    texts = [" ".join(own(i) + part + own(i + 50)) for i, part in enumerate([one, two, one + two, one + two])]
+    rows = repeated_passages(make_docs([*texts, "another text"], ids=[0, 1, 2, 3, 3])).where("not original").collect()
+    assert [(r.doc_id, r.first_word, r.end_word, r.other_id, r.other_first) for r in rows] == [(3, 40, 100, 2, 40)]
+
+
 def test_quality_on_held_out_labels(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1").select("doc_id", F.col("quality").alias("label")), "doc_id")
