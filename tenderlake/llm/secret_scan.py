@@ -20,9 +20,10 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# a quoted value ends at the next such quote, so no two searches for an end overlap and work stays linear
 CONTEXT = re.compile(
     r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|login|(?:api|access|private|client)[ _-]?(?:key|secret))"""
-    r"""["'`]?\x20{0,8}(?:[:=]|=>|->|\x20is\x20)\x20{0,8}(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'|([^\s"'<>]{4,}))""",
+    r"""["'`]?(?:\x20*+(?:=>|->|[:=])|\x20++is\x20)\x20*+(?:"([^"\n]{4,}+)"|'([^'\n]{4,}+)'|([^\s"'<>]{4,}))""",
     re.I | re.A,
 )
 CONTEXT_WORDS = ("pass", "pwd", "pin", "secret", "token", "credential", "login", "key")

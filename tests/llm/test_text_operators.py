@@ -139,6 +139,14 @@ def test_secrets_by_guess_cost_and_masking(make_docs):
     assert [r.text for r in masked.collect()] == ["pwd: [password] and [assign], the password is important; [assign]", *ODD]
 
 
+def test_long_quoted_and_aligned_secrets(make_docs):
+    # the key and the password are made up
+    rng = random.Random(3)
+    key = "-----BEGIN PRIVATE KEY-----\\n" + "".join(rng.choices("ghijkLMNOPQRSTUVWXYZ+/", k=2_000))
+    for before, value, after in (('{"private_key": "', key, '"}'), ("pwd" + " " * 12 + "=" + " " * 12, "xK9$mq2L!x", "\n")):
+        assert [(s.kind, s.start, s.end) for s in secret_scan.secrets(before + value + after)] == [("password", len(before), len(before + value))]
+
+
 def test_mix_meets_its_targets_and_draws_each_word_as_often(make_docs, prose):
     texts = [" ".join(prose(i, 5 + 13 * (i % 9))) for i in range(90)] + ODD[:5]
     sources = [None if i % 7 == 6 else "hot" if i % 3 == 0 else f"s{i % 5}" for i in range(len(texts))]
