@@ -1,7 +1,7 @@
 """Personal data in texts, in plain form and in disguise.
 
 Plain e-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. Texts
-with signs of disguise are then rewritten: look-alike letters, invisible characters, spelled digits
+with anything that can be a disguise are then rewritten: look-alike letters, invisible characters, spelled digits
 and "at" and "dot" become what they stand for, while every rewritten character remembers where it
 came from. What the same patterns find there, beyond the plain spans, is mapped back to the source.
 """
@@ -34,9 +34,6 @@ ODD = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}{OTHER_FORMS}]")
 
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 _DIGIT = rf"(?:{'|'.join(DIGITS)})\b"
-# signs of disguise, in lower case
-SPELLED = re.compile(rf"(?:{'|'.join(DIGITS)})[ -]+(?:{_DIGIT}|dot\b)")
-MARKED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
 _DOT = r"(?: ?[\[({<]\s?(?:dot|\.)\s?[\])}>] ?| dot )"
 REWRITE = re.compile(
     rf"(?P<at> ?[\[({{<]\s?(?:at|@)\s?[\])}}>] ?| at (?=[a-z0-9-]+{_DOT}[a-z0-9]))|(?P<dot>{_DOT})"
@@ -128,8 +125,7 @@ def personal_data(text: str) -> list[Span]:
     of the same kind."""
     plain = plain_spans(text)
     spans = [Span(*span, kind, True) for kind in KINDS for span in plain[kind]]
-    low = text.lower()
-    if " dot " in low or MARKED.search(low) or SPELLED.search(low) or (not text.isascii() and ODD.search(text)):
+    if REWRITE.search(text):
         new = Rewritten(text)
         for kind, found in plain_spans(new.text).items():
             hidden = [span for start, end in found if (span := new.back(start, end))]

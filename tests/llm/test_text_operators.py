@@ -110,6 +110,8 @@ DISGUISED = [
     ("email", "jоhn@exаmple.com"),
     ("ip", "one nine two dot one six eight dot one dot one five"),
     ("phone", "plus four nine one five one two three four five six seven eight"),
+    ("phone", "plus 44 20 7946 0958"),
+    ("ip", "192.168.one.20"),
 ]
 
 
