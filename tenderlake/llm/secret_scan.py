@@ -8,6 +8,7 @@ and words of prose are cheap; what costs more than a threshold is reported even
 from __future__ import annotations
 
 import re
+from importlib.resources import files
 from math import log10
 
 from pyspark.sql import DataFrame
@@ -40,8 +41,8 @@ LEET = str.maketrans("013457@$!", "oleastasi")
 
 #: log10 of the guesses from which a value counts as a secret.
 HARD = 10.0
-#: log10 of the guesses for any natural word, and the most letters that one has.
-ANY_WORD, ANY_WORD_LETTERS = 4.7, 14
+#: log10 of the guesses for any common word, and of those for the case of a letter where cases mix.
+ANY_WORD, LETTER_CASE = 4.7, 0.3
 #: log10 of the choices for where a segment ends and what it is.
 SEGMENT = 0.7
 
@@ -52,7 +53,9 @@ def _steps() -> set[str]:
 
 STEPS = _steps()
 RANKS = {word: log10(i + 2) for i, word in enumerate(WORDS)}
-LONGEST_WORD = max(map(len, WORDS))
+# frequent words and stems of general text, most common first
+COMMON = frozenset(files(__package__).joinpath("common_words.txt").read_text("utf-8").split())
+LONGEST_WORD = max(map(len, COMMON.union(WORDS)))
 
 
 def _brute(character: str) -> float:
@@ -66,7 +69,7 @@ def guess_cost(value: str) -> float:
     n = len(low)
     cost = [0.0] + [float("inf")] * n
     brute = [float("inf")] * (n + 1)  # cheapest way to reach a place inside a brute-force segment
-    same = walk = letters = 0  # where the repeat, the walk and the letters that reach this place begin
+    same = walk = 0  # where the repeat and the walk that reach this place begin
     for end in range(1, n + 1):
         last = low[end - 1]
         brute[end] = min(brute[end - 1], cost[end - 1] + SEGMENT) + _brute(last)
@@ -74,13 +77,14 @@ def guess_cost(value: str) -> float:
         if end > 1:
             same = same if last == low[end - 2] else end - 1
             walk = walk if low[end - 2 : end] in STEPS else end - 1
-        letters = letters if last.isalpha() else end
-        if letters < end <= letters + ANY_WORD_LETTERS:
-            cost[end] = min(cost[end], cost[letters] + SEGMENT + ANY_WORD)
         for start, choices in ((same, 95), (walk, 60)):
             if end - start >= 3:
                 cost[end] = min(cost[end], cost[start] + SEGMENT + log10(choices * (end - start)))
         for start in range(max(0, end - LONGEST_WORD), end - 2):
+            if low[start:end] in COMMON:
+                part = value[start:end]
+                mixed = not (part.islower() or part.isupper() or part[1:].islower())
+                cost[end] = min(cost[end], cost[start] + SEGMENT + ANY_WORD + mixed * LETTER_CASE * len(part))
             for form, more in ((low, 0.0), (plain, 0.5)):
                 if (rank := RANKS.get(form[start:end])) is not None:
                     case = 0.0 if value[start:end] == low[start:end] else 0.5

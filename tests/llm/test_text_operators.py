@@ -149,6 +149,14 @@ def test_long_quoted_and_aligned_secrets(make_docs):
         assert [(s.kind, s.start, s.end) for s in secret_scan.secrets(before + value + after)] == [("password", len(before), len(before + value))]
 
 
+def test_letters_are_a_secret_unless_they_are_words():
+    # the passwords are made up
+    for value in ("xKqZvTnBwRjM", "xkqzvtnbwrjm", "iMpOrTaNtThInGs"):
+        assert [s[:3] for s in secret_scan.secrets(f"pwd: {value}")] == [(5, 5 + len(value), "password")]
+    for value in ("important", "Required", "LoginComponent", "UNAVAILABLE"):
+        assert not secret_scan.secrets(f"pwd: {value}")
+
+
 def test_mix_meets_its_targets_and_draws_each_word_as_often(make_docs, prose):
     texts = [" ".join(prose(i, 5 + 13 * (i % 9))) for i in range(90)] + ODD[:5]
     sources = [None if i % 7 == 6 else "hot" if i % 3 == 0 else f"s{i % 5}" for i in range(len(texts))]
