@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tenderlake.llm.tokens import Encoder, read_vocabulary
+from tenderlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
 from tenderlake.llm.words import slices
 
 
@@ -23,7 +23,7 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def _cut(vocabulary: dict[bytes, int], longest: int, end_id: int) -> Callable:
+def _cut(vocabulary: Vocabulary, longest: int, end_id: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
@@ -45,7 +45,7 @@ def _cut(vocabulary: dict[bytes, int], longest: int, end_id: int) -> Callable:
     return cut
 
 
-def pack_by_length(docs: DataFrame, vocabulary: dict[bytes, int] | None = None, longest: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_by_length(docs: DataFrame, vocabulary: Vocabulary | None = None, longest: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut each document into sequences whose lengths are powers of two, at most ``longest``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's tokens are

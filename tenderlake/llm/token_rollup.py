@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenderlake.llm.tokens import Encoder, read_vocabulary
+from tenderlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
 from tenderlake.llm.words import slices
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -23,7 +23,7 @@ ENTRY = "doc_id long, source string, lang string, tokenizer string, documents lo
 TOTAL = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
-def _counted(vocabulary: dict[bytes, int]) -> Callable:
+def _counted(vocabulary: Vocabulary) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
@@ -34,7 +34,7 @@ def _counted(vocabulary: dict[bytes, int]) -> Callable:
     return count
 
 
-def token_counts(docs: DataFrame, vocabulary: dict[bytes, int] | None = None) -> DataFrame:
+def token_counts(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``lang`` and ``tokens`` of each row; a null or empty text has none."""
     count = _counted(vocabulary or read_vocabulary())
     return docs.select("doc_id", "source", "lang", "text").mapInArrow(count, "doc_id long, source string, lang string, tokens long")

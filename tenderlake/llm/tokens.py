@@ -1,16 +1,19 @@
 """Byte-level BPE token ids of whole Arrow batches of texts.
 
 A text is cut before every run of white space. Token ids never reach across such a cut, so each
-distinct piece is encoded once per task, and texts are put together from the pieces' ids.
+distinct piece is encoded once per task, and texts are put together from the pieces' ids. Texts that
+name an added token of the vocabulary, such as <|endoftext|>, are cut there and get its id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
@@ -25,26 +28,38 @@ PIECES_HELD = 1_000_000
 VOCABULARY = "byte_bpe_50k.json"
 
 
-def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
+class Vocabulary(NamedTuple):
+    tokens: dict[bytes, int]
+    added: dict[str, int]  # recognised inside texts before all else
+
+
+def read_vocabulary(path: str | None = None) -> Vocabulary:
     """Ids by token, from a ``tokenizers`` file of a byte-level BPE whose ids follow its merges.
 
     ``path`` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], content.get("added_tokens") or []
+    if any(t.get(option) for t in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them aren't supported")
     shown = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
+    tokens = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
+    return Vocabulary(tokens, {t["content"]: t["id"] for t in added})
 
 
 class Encoder:
-    """Encodes texts as ordinary text: the names of special tokens have no meaning in it."""
-
-    def __init__(self, vocabulary: dict[bytes, int]) -> None:
-        self.encode = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
-        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.width[list(vocabulary.values())] = [len(t) for t in vocabulary]
+    """Encodes texts as ``tokenizers`` does by default, without adding tokens around them."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        tokens, self.added = vocabulary
+        self.encode = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
+        self.width = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.width[list(tokens.values())] = [len(t) for t in tokens]
+        names = sorted(self.added, key=len, reverse=True)  # the longest of those that begin alike
+        self.names = regex.compile(f"({'|'.join(map(regex.escape, names))})") if names else None
         self._forget()
 
     def _forget(self) -> None:
@@ -89,13 +104,19 @@ class Encoder:
         offsets = np.concatenate([[0], ends])[np.searchsorted(starts, texts)]
         return self._mended(column, ids, offsets, data, texts)
 
+    def _whole(self, text: str) -> np.ndarray:
+        parts = self.names.split(text) if self.names else [text]  # every second one is an added token
+        return np.array([x for i, part in enumerate(parts) for x in ([self.added[part]] if i % 2 else self.encode(part))], np.uint32)
+
     def _mended(self, column: pa.Array, ids: np.ndarray, offsets: np.ndarray, data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode texts with other white space as a whole: it can join a run that was cut."""
+        """Encode texts with other white space or added tokens as a whole: both can join what was cut."""
         # such characters have one of these bytes in UTF-8, as have few others
         lead = np.isin(data, np.array([0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3], np.uint8))
         maybe = np.unique(np.searchsorted(texts, np.flatnonzero(lead), "right") - 1)
         odd = {int(i): t for i in maybe if OTHER_SPACE.search(t := column[int(i)].as_py())}
+        for name in self.added:
+            odd |= {int(i): column[int(i)].as_py() for i in np.flatnonzero(pc.match_substring(column, name).fill_null(False).to_numpy(zero_copy_only=False))}
         if not odd:
             return ids, offsets
-        parts = [np.array(self.encode(odd[i]), np.uint32) if i in odd else ids[offsets[i] : offsets[i + 1]] for i in range(len(column))]
+        parts = [self._whole(odd[i]) if i in odd else ids[offsets[i] : offsets[i + 1]] for i in range(len(column))]
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])

@@ -183,9 +183,8 @@ def test_mix_meets_its_targets_and_draws_each_word_as_often(make_docs, prose):
 
 
 def test_packed_pieces_give_back_the_tokens(make_docs, prose):
-    texts = [*ODD, "a   b\n\n c ", "l'été   x", " ".join(prose(5, 3000)), "<|endoftext|>"]
+    texts = [*ODD, "a   b\n\n c ", "l'été   x", " ".join(prose(5, 3000)), "<|endoftext|>", "one  <|endoftext|>two <|endoftext|> \n"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    tokenizer.encode_special_tokens = True
     pieces = defaultdict(list)
     rows = pack_by_length(make_docs(texts)).collect()
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
