@@ -28,12 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its runs of five words.
 
-    Of rows that repeat a doc_id, one stays. Rows without a doc_id all stay.
+    Rows that repeat a doc_id are compared each by its own text; of equal rows, one stays. Rows
+    without a doc_id all stay.
     """
-    copies = jaccard_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id", "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document")))
-    return rows.withColumn("repeat", repeat).where("repeat = 1 or doc_id is null").select("document.*")
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
+    key = F.when(F.col("repeated"), F.xxhash64("document")).otherwise(F.col("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(repeated, "doc_id", "left").select(key.alias("key"), "document")
+    copies = jaccard_groups(rows.select(F.col("key").alias("doc_id"), "document.text")).where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct()
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("document")))
+    return rows.join(copies, "key", "left_anti").withColumn("repeat", repeat).where("repeat = 1 or key is null").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_similar
 from tenderlake.llm import pii, secret_scan
 from tenderlake.llm.jaccard_join import jaccard_groups
 from tenderlake.llm.mixing import mix_sources, mixed_documents
@@ -59,6 +60,14 @@ def test_similar_documents_match_brute_force(make_docs, prose):
     assert jaccard_groups(make_docs([])).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(make_docs, spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = make_docs([one, one, two, three, three, None, None], ids=[1, 2, 2, 3, 3, None, None])
+    kept = keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(r.text for r in kept.collect()) == {one: 1, two: 1, three: 1, None: 2}
+
+
 def test_repeated_passages_are_found_and_clean_documents_left_alone(make_docs, prose):
     passage, fuzzy = prose(100, 60), prose(101, 90)
     changed = [w if i % 17 else "other" for i, w in enumerate(fuzzy)]
