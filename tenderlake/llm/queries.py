@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tenderlake.llm import pii, secret_scan
 from tenderlake.llm.embedding_dedup import link_embeddings
 from tenderlake.llm.jaccard_join import jaccard_groups
+from tenderlake.llm.line_labels import judge_lines
+from tenderlake.llm.manifest import in_lower_case, manifest, row_hash
 from tenderlake.llm.mixing import mix_sources
 from tenderlake.llm.nearest_neighbours import nearest_neighbours
 from tenderlake.llm.packing import pack_by_length
@@ -19,6 +21,7 @@ from tenderlake.llm.spans import summarise
 from tenderlake.llm.substring_dedup import repeated_passages
 from tenderlake.llm.token_rollup import TokenLedger, token_counts
 from tenderlake.llm.tokens import VOCABULARY
+from tenderlake.llm.whitening import whiten
 from tenderlake.session import fresh_path, table_path
 
 
@@ -81,3 +84,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token sequences of power-of-two lengths, with a checksum of their ids."""
     pieces = pack_by_length(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in the 32 directions in which they vary most, scaled to variance 1."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes the rules and most of its lines are content."""
+    return judge_lines(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof of every document, checked after a fifth of them had their text put in lower case."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, row_hash(*map(F.col, columns[:-1]), in_lower_case("text")))
+    return manifest(_table(spark, data_dir, "documents"), columns, F.coalesce(changed, row_hash(*map(F.col, columns))))

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Texts are hashed in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
