@@ -24,7 +24,7 @@ def test_latest_extraction_wins_and_merge_is_idempotent(spark):
     once = merge_state(main, d)
     twice = merge_state(once, d)
     rows = {r.CODIGO_PROCESO: r.ESTADO_PROCESO for r in once.collect()}
-    assert rows == {"A": "new", "B": "Publicado"}
+    assert rows == {"A": "new", "B": "Adjudicado"}
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
