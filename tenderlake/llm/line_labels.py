@@ -19,7 +19,7 @@ from tenderlake.llm.words import segment_hashes, shingles, slices, split_words
 #: At most so many labelled documents, chosen by hash, train the field, each by up to TRAIN_LINES lines in a row.
 TRAINED_ON, TRAIN_LINES = 4_000, 40
 #: Lines that are trained as one chain, passes over them, and the pull of all weights towards 0.
-CHAIN, PASSES, SHRINK = 50, 100, 1e-3
+CHAIN, PASSES, SHRINK = 25, 150, 1e-5
 #: Words in a window that counts as repeated if a text has it twice.
 WINDOW = 8
 FEATURES = ("symbols", "capitals", "digits", "signs_alone", "same_word", "copy", "word_length", "words", "always")
