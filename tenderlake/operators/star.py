@@ -8,6 +8,7 @@ value; Spark broadcasts them into the fact joins as long as their size in bytes
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,16 @@ def status_name(col: Column) -> Column:
     return F.coalesce(col, F.lit(preset.UNKNOWN_STATUS))
 
 
+def as_written(col: Column) -> Column:
+    """Texts are the same only if every character is."""
+    return col
+
+
+def case_blind(col: Column) -> Column:
+    """Texts are the same if they differ only in letter case and trailing spaces."""
+    return F.lower(F.rtrim(col))
+
+
 def unit_dimension(staging: DataFrame) -> DataFrame:
     """One row per non-null unit code; its name is the greatest of its names in binary order
     after null becomes the placeholder, cut to 500 characters. Keys number codes in order."""
@@ -110,17 +121,17 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_rows(staging: DataFrame, dims: "Dimensions") -> DataFrame:
+def fact_rows(staging: DataFrame, dims: "Dimensions", same: Callable[[Column], Column] = as_written) -> DataFrame:
     """Fact rows without their ID: staging rows with a unit code and a process code, natural
-    keys swapped for surrogate keys through three equi-joins."""
+    keys swapped for surrogate keys through three equi-joins. Texts are compared as ``same`` makes them."""
     s = staging.where(F.col(preset.UNIT_CODE).isNotNull() & F.col(preset.CODE).isNotNull())
     u = dims.units.select(F.col("Unit_Code").alias("_uc"), "Unit_Key")
     m = dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), "Modality_Key")
     st = dims.statuses.select(F.col("Status_Name").alias("_sn"), "Status_Key")
     joined = (
         s.join(u, s[preset.UNIT_CODE] == u["_uc"], "inner")
-        .join(m, (modality_name(s[preset.MODALITY]) == m["_mn"]) & (exception_type(s[preset.EXCEPTION_TYPE]) == m["_et"]), "inner")
-        .join(st, status_name(s[preset.STATUS]) == st["_sn"], "inner")
+        .join(m, (same(modality_name(s[preset.MODALITY])) == same(m["_mn"])) & (same(exception_type(s[preset.EXCEPTION_TYPE])) == same(m["_et"])), "inner")
+        .join(st, same(status_name(s[preset.STATUS])) == same(st["_sn"]), "inner")
     )
     return joined.select(
         F.col(preset.CODE).alias("Process_Code"),
@@ -138,7 +149,7 @@ def fact_rows(staging: DataFrame, dims: "Dimensions") -> DataFrame:
     )
 
 
-def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = False) -> DataFrame:
+def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = False, same: Callable[[Column], Column] = as_written) -> DataFrame:
     """The fact with its IDs.
 
     With ``dense_ids`` the IDs run 1..n in (process code, other columns) order, the same on
@@ -147,7 +158,7 @@ def fact_table(staging: DataFrame, dims: "Dimensions", dense_ids: bool = False)
     when a lost task recomputes it, with no shuffle, but with gaps and tied to the staging
     files.
     """
-    rows = fact_rows(staging, dims)
+    rows = fact_rows(staging, dims, same)
     if not dense_ids:
         return rows.withColumn("Fact_ID", F.monotonically_increasing_id()).select(*FACT_COLUMNS)
     order = [c for c in FACT_COLUMNS if c != "Fact_ID"]
@@ -163,13 +174,14 @@ class Dimensions:
     statuses: DataFrame
 
 
-def dimensions(staging: DataFrame) -> Dimensions:
+def dimensions(staging: DataFrame, same: Callable[[Column], Column] = as_written) -> Dimensions:
     """All three dimensions from one pass over staging, numbered together and written once.
 
     Each staging row contributes its natural values tagged by dimension; one grouped
     aggregation (partial, before the shuffle) yields the distinct modality pairs and
     statuses and each unit code's greatest name. The members are numbered in one order, first by
-    dimension, so each dimension's keys are its numbers from its first one on.
+    dimension, so each dimension's keys are its numbers from its first one on. Texts that ``same``
+    makes equal are one member, shown as the greatest of them.
     """
     code = F.col(preset.UNIT_CODE)
     no_text, no_code = F.lit(None).cast("string"), F.lit(None).cast("int")
@@ -185,8 +197,10 @@ def dimensions(staging: DataFrame) -> Dimensions:
         member("status", no_code, status_name(F.col(preset.STATUS)), no_text, no_text),
     )
     found = staging.select(F.explode(tagged).alias("t")).where(F.col("t").isNotNull()).select("t.*")
-    order = ["dim", "code", "k1", "k2"]
-    members = materialize(number_rows(found.groupBy(*order).agg(F.max("v").alias("v")), order, "n"))
+    order = ["dim", "code", "same1", "same2"]
+    keyed = found.withColumns({"same1": same(F.col("k1")), "same2": same(F.col("k2"))})
+    grouped = keyed.groupBy(*order).agg(F.max("v").alias("v"), F.max(F.struct("k1", "k2")).alias("shown"))
+    members = materialize(number_rows(grouped.select(*order, "v", "shown.*"), order, "n"))
     first = {r.dim: r.first for r in members.groupBy("dim").agg(F.min("n").alias("first")).collect()}
 
     def of(dim: str, key: str, *columns: Column) -> DataFrame:
@@ -226,19 +240,39 @@ class GuardReport:
         return not self.left_out
 
 
-def guard(staging: DataFrame, dims: Dimensions) -> GuardReport:
-    """Count the staging rows that have no process code or that a dimension can't map, in one pass."""
+#: Why a staging row can't become a fact row; a row may have several causes.
+CAUSES = ["unmapped_units", "unmapped_modalities", "unmapped_statuses", "missing_codes"]
+
+
+def with_causes(staging: DataFrame, dims: Dimensions, same: Callable[[Column], Column] = as_written) -> DataFrame:
+    """Staging rows with one boolean per cause that keeps them out of the fact."""
     uk = dims.units.select(F.col("Unit_Code").alias("_uc"), F.lit(True).alias("_u"))
-    mk = dims.modalities.select(F.col("Modality_Name").alias("_mn"), F.col("Exception_Type").alias("_et"), F.lit(True).alias("_m"))
-    sk = dims.statuses.select(F.col("Status_Name").alias("_sn"), F.lit(True).alias("_s"))
+    mk = dims.modalities.select(same(F.col("Modality_Name")).alias("_mn"), same(F.col("Exception_Type")).alias("_et"), F.lit(True).alias("_m"))
+    sk = dims.statuses.select(same(F.col("Status_Name")).alias("_sn"), F.lit(True).alias("_s"))
     j = (
         staging.join(uk, staging[preset.UNIT_CODE] == uk["_uc"], "left")
-        .join(mk, (modality_name(staging[preset.MODALITY]) == mk["_mn"]) & (exception_type(staging[preset.EXCEPTION_TYPE]) == mk["_et"]), "left")
-        .join(sk, status_name(staging[preset.STATUS]) == sk["_sn"], "left")
+        .join(mk, (same(modality_name(staging[preset.MODALITY])) == mk["_mn"]) & (same(exception_type(staging[preset.EXCEPTION_TYPE])) == mk["_et"]), "left")
+        .join(sk, same(status_name(staging[preset.STATUS])) == sk["_sn"], "left")
     )
-    causes = [F.col("_u").isNull(), F.col("_m").isNull(), F.col("_s").isNull(), F.col(preset.CODE).isNull()]
-    counts = j.agg(*map(F.count_if, causes), F.count(F.lit(1)), F.count_if(causes[0] | causes[1] | causes[2] | causes[3])).first()
-    return GuardReport(*map(int, counts))
+    found = [F.col("_u").isNull(), F.col("_m").isNull(), F.col("_s").isNull(), F.col(preset.CODE).isNull()]
+    return j.select(*staging.columns, *[c.alias(name) for name, c in zip(CAUSES, found, strict=True)])
+
+
+def cause_counts() -> list[Column]:
+    """What a guard report counts over rows with causes."""
+    any_cause = F.exists(F.array(*CAUSES), lambda c: c)
+    return [*[F.count_if(c).alias(c) for c in CAUSES], F.count(F.lit(1)).alias("staging_rows"), F.count_if(any_cause).alias("left_out")]
+
+
+def guard(staging: DataFrame, dims: Dimensions, same: Callable[[Column], Column] = as_written) -> GuardReport:
+    """Count the staging rows that have no process code or that a dimension can't map, in one pass."""
+    return GuardReport(*map(int, with_causes(staging, dims, same).agg(*cause_counts()).first()))
+
+
+def left_out_rows(checked: DataFrame) -> DataFrame:
+    """Of rows with causes, those that have one, with their causes as a list."""
+    named = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in CAUSES]))
+    return checked.withColumn("causes", named).where(F.size("causes") > 0).drop(*CAUSES)
 
 
 def require_mapped(report: GuardReport) -> None:
@@ -250,7 +284,7 @@ def require_mapped(report: GuardReport) -> None:
         raise UnmappedKeyError(failed[0], f"no dimension row for some of {report.staging_rows} staging rows ({found})")
 
 
-def build_star(staging: DataFrame, dense_ids: bool = False) -> Star:
+def build_star(staging: DataFrame, dense_ids: bool = False, same: Callable[[Column], Column] = as_written) -> Star:
     """The three dimensions and the fact (lazy, written once by the caller)."""
-    dims = dimensions(staging)
-    return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims, dense_ids), dims)
+    dims = dimensions(staging, same)
+    return Star(dims.units, dims.modalities, dims.statuses, fact_table(staging, dims, dense_ids, same), dims)

@@ -135,6 +135,9 @@ def unexpected_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unexpected_flag_values(read_raw(spark, data_dir))
 
 
+INTEGRITY_CHECKS = ["duplicate_codes", "null_codes", "negative_amounts", "null_amounts", "extreme_amounts"]
+
+
 def clean_integrity_report(clean: DataFrame) -> DataFrame:
     """Integrity faults of cleaned records; ``passed`` is true only when all five are zero.
 
@@ -164,9 +167,8 @@ def clean_integrity_report(clean: DataFrame) -> DataFrame:
         F.col("null_amounts").cast("bigint").alias("null_amounts"),
         F.col("extreme_amounts").cast("bigint").alias("extreme_amounts"),
     )
-    checks = ["duplicate_codes", "null_codes", "negative_amounts", "null_amounts", "extreme_amounts"]
     passed = F.lit(True)
-    for c in checks:
+    for c in INTEGRITY_CHECKS:
         passed = passed & (F.col(c) == 0)
     return out.withColumn("passed", passed)
 
@@ -178,14 +180,16 @@ class IntegrityError(AssertionError):
 def require_passed(report: DataFrame) -> DataFrame:
     """Gate: raise when the report's ``passed`` is false; else return the report."""
     row = report.first()
-    if row is None or not row["passed"]:
-        raise IntegrityError(f"integrity checks failed: {row.asDict() if row else 'no report'}")
+    if not row["passed"]:
+        faults = ", ".join(f"{c} {row[c]}" for c in INTEGRITY_CHECKS if row[c])
+        raise IntegrityError(f"integrity checks failed: {faults}")
     return report
 
 
-def clean_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integrity faults in the cleaned records (a report; see :func:`require_passed` for the gate)."""
-    return clean_integrity_report(cleaned(spark, data_dir))
+def clean_integrity(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    """Integrity faults in the cleaned records; with ``gate``, any fault ends the run with an error."""
+    report = clean_integrity_report(cleaned(spark, data_dir))
+    return require_passed(report) if gate else report
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,26 @@
 
 The warehouse is a catalog database of Parquet tables. Every load validates first — the
 cleaned header, the five tables and their columns, unmapped natural keys, declared
-constraints — and writes afterwards. A replacing write goes to a new folder and the table is
-then pointed at it, so a failure part-way leaves the previous contents in place and a rerun
-after a stop ends with the same tables.
+constraints — and writes afterwards. A replacing write goes to a new folder, and one commit makes
+all of its tables current, so a failure part-way leaves the previous contents in place and a
+rerun after a stop ends with the same tables.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
 from ..operators import star as st
 from ..operators.cleaning import clean_records, staging_schema, to_staging
-from ..session import shared_dir
+from ..session import fresh_path, shared_dir
 from ..sources.contracts import ReconciliationError, require_cleaned, require_warehouse
 from ..sources.tables import read_raw, read_raw_delta
 from .warehouse_reports import audit_constraints, require_no_violations
@@ -41,6 +43,10 @@ _DDL = {
 _COLUMNS = {name: [part.split()[0] for part in ddl.replace("(18,2)", "").split(", ")] for name, ddl in _DDL.items()}
 
 
+class ConflictError(RuntimeError):
+    """Another load has changed the warehouse while this one ran."""
+
+
 @dataclass
 class Warehouse:
     """A warehouse database: its catalog name and the folder its tables live under."""
@@ -54,28 +60,44 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. The four star tables always come from the same refresh."""
-        version = self.star_version() if name in _DDL else None
-        return self.spark.read.parquet(f"{version}/{name}") if version else self.spark.table(self.table(name))
+        path = self.current(name)
+        return self.spark.read.parquet(path) if path else self.spark.table(self.table(name))
 
     def _files(self, path: str) -> tuple:
         file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return file.getFileSystem(self.spark._jsc.hadoopConfiguration()), file
 
-    def _commits(self) -> list[str]:
-        fs, folder = self._files(f"{self.location}/star/commits")
-        return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
-
-    def star_version(self) -> str | None:
-        """The folder of the last star committed: a commit's name is its number and its folder."""
-        commits = self._commits()
-        return f"{self.location}/star/{commits[-1].split('_', 1)[1]}" if commits else None
-
-    def commit_star(self, version: str) -> None:
-        """Make a written star current, all four tables at once: one folder appears, or doesn't."""
-        number = int(self._commits()[-1].split("_", 1)[0]) + 1 if self._commits() else 1
-        fs, record = self._files(f"{self.location}/star/commits/{number:09d}_{version}")
-        if not fs.mkdirs(record):
-            raise OSError(f"could not commit {version}")
+    def last_commit(self) -> int:
+        """The number of the latest commit, 0 if there is none. A load notes it before it reads."""
+        fs, folder = self._files(f"{self.location}/commits")
+        return max([int(f.getPath().getName()) for f in fs.listStatus(folder)] if fs.exists(folder) else [], default=0)
+
+    def current(self, name: str) -> str | None:
+        """The folder with a table's contents: that of the last commit that wrote it."""
+        for number in range(self.last_commit(), 0, -1):
+            fs, record = self._files(f"{self.location}/commits/{number:09d}")
+            if not fs.getFileStatus(record).getLen():
+                continue  # its writer stopped before it was complete
+            stream = fs.open(record)
+            version, *tables = stream.readUTF().split()
+            stream.close()
+            if name in tables:
+                return f"{self.location}/versions/{version}/{name}"
+        return None
+
+    def commit(self, version: str, tables: list[str], after: int) -> None:
+        """Make the tables written to a version current, all at once.
+
+        ``after`` is the last commit when this load began to read. If another load has committed
+        since, its number is taken and this one fails rather than undo it.
+        """
+        fs, record = self._files(f"{self.location}/commits/{after + 1:09d}")
+        try:
+            stream = fs.create(record, False)
+        except Py4JJavaError as e:
+            raise ConflictError(f"another load has changed {self.database} since commit {after}") from e
+        stream.writeUTF(" ".join([version, *tables]))
+        stream.close()
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -95,10 +117,11 @@ def create_tables(spark: SparkSession, database: str, location: str) -> Warehous
 
 
 def _follow(wh: Warehouse) -> None:
-    """Point the catalog's star tables to the current star, also after a stop between them."""
-    version = wh.star_version()
-    for name in _DDL if version else ():
-        _point(wh, name, f"{version}/{name}")
+    """Point the catalog's tables to their current contents, also after a stop between them."""
+    for name in preset.WAREHOUSE_TABLES:
+        path = wh.current(name)
+        if path:
+            _point(wh, name, path)
 
 
 def new_warehouse(spark: SparkSession, prefix: str = "procurement") -> Warehouse:
@@ -107,18 +130,22 @@ def new_warehouse(spark: SparkSession, prefix: str = "procurement") -> Warehouse
     return create_tables(spark, name, f"{shared_dir(spark)}/warehouse/{name}")
 
 
-def _write_version(wh: Warehouse, name: str, df: DataFrame, path: str) -> str:
-    """Write ``df`` to ``path`` as a new, not yet visible version of a table; returns the folder.
+def _write_version(wh: Warehouse, name: str, df: DataFrame, version: str) -> DataFrame:
+    """Write ``df`` as a table's contents in a new version, not yet visible, and read it back.
 
     The fact is written clustered by year within each file, so Parquet row-group statistics
     let a filter on the year skip the other years' rows.
     """
-    target = wh.read(name).columns
-    out = df.select(*target)
+    path = f"{wh.location}/versions/{version}/{name}"
+    out = df.select(*wh.spark.table(wh.table(name)).columns) if name in preset.WAREHOUSE_TABLES else df
     if name == preset.FACT_TABLE:
         out = out.sortWithinPartitions("Year", "Month")
     out.write.mode("errorifexists").parquet(path)
-    return path
+    return wh.spark.read.schema(out.schema).parquet(path)
+
+
+def _new_version() -> str:
+    return f"v-{uuid.uuid4().hex[:12]}"
 
 
 def _point(wh: Warehouse, name: str, path: str) -> None:
@@ -127,11 +154,6 @@ def _point(wh: Warehouse, name: str, path: str) -> None:
     wh.spark.catalog.refreshTable(wh.table(name))
 
 
-def _replace(wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Write ``df`` as the table's new contents in a new folder, then repoint the table."""
-    _point(wh, name, _write_version(wh, name, df, f"{wh.location}/{name}/v-{uuid.uuid4().hex[:12]}"))
-
-
 @dataclass
 class LoadCounts:
     existing_rows: int
@@ -152,60 +174,81 @@ def load_staging(wh: Warehouse, cleaned: DataFrame, replace: bool = True) -> Loa
     """
     require_cleaned(cleaned.columns)
     require_warehouse(wh.spark, wh.database, {preset.STAGING_TABLE: preset.PROCESSED_COLUMNS, **_COLUMNS})
-    rows = to_staging(cleaned)
     existing = 0 if replace else wh.count(preset.STAGING_TABLE)
-    obs = Observation("staging")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("n"))
     if replace:
-        _replace(wh, preset.STAGING_TABLE, observed)
+        base, version = wh.last_commit(), _new_version()
+        _, counts = _write_staging(wh, cleaned, version)
+        wh.commit(version, [preset.STAGING_TABLE], base)
+        _follow(wh)
     else:
+        obs = Observation("staging")
         target = wh.read(preset.STAGING_TABLE).columns
-        observed.select(*target).write.insertInto(wh.table(preset.STAGING_TABLE))
+        to_staging(cleaned).observe(obs, F.count(F.lit(1)).alias("n")).select(*target).write.insertInto(wh.table(preset.STAGING_TABLE))
         wh.spark.catalog.refreshTable(wh.table(preset.STAGING_TABLE))
-    counts = LoadCounts(existing, int(obs.get["n"]), wh.count(preset.STAGING_TABLE))
-    if not counts.reconciled:
-        raise ReconciliationError(
-            f"staging holds {counts.final_rows} rows, expected {counts.existing_rows} + {counts.loaded_rows}"
-        )
+        counts = _reconciled(LoadCounts(existing, int(obs.get["n"]), wh.count(preset.STAGING_TABLE)))
     log.info("staging %s: %s", "replaced" if replace else "appended", counts)
     return counts
 
 
+def _reconciled(counts: LoadCounts) -> LoadCounts:
+    if not counts.reconciled:
+        raise ReconciliationError(f"staging holds {counts.final_rows} rows, expected {counts.existing_rows} + {counts.loaded_rows}")
+    return counts
+
+
+def _write_staging(wh: Warehouse, cleaned: DataFrame, version: str) -> tuple[DataFrame, LoadCounts]:
+    obs = Observation("staging")
+    written = _write_version(wh, preset.STAGING_TABLE, to_staging(cleaned).observe(obs, F.count(F.lit(1)).alias("n")), version)
+    return written, _reconciled(LoadCounts(0, int(obs.get["n"]), written.count()))
+
+
 @dataclass
 class RefreshResult:
     guard: st.GuardReport
     fact_rows: int
 
 
-def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = False) -> RefreshResult:
+STAR_TABLES = [preset.UNIT_TABLE, preset.MODALITY_TABLE, preset.STATUS_TABLE, preset.FACT_TABLE, preset.LEFT_OUT_TABLE]
+
+
+def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = False, case_blind: bool = False) -> RefreshResult:
     """Rebuild the three dimensions and the fact from staging.
 
-    Rows that can't become fact rows are counted first. With ``strict``, rows that a dimension
-    can't map raise (50001, 50002 or 50003) before anything is written; otherwise they are
-    reported and left out, as are rows without a process code. The new star is written to a new
+    With ``strict``, rows that a dimension can't map raise (50001, 50002 or 50003) before anything
+    is written; otherwise they are left out, as are rows without a process code, and stand with
+    their causes in the table ``Rows_Left_Out`` beside the star. The new star is written to a new
     folder and audited there: it must keep the declared constraints, and its fact and the rows
-    left out must add up to staging. One commit then makes all four tables current, so a stop at
+    left out must add up to staging. One commit then makes all its tables current, so a stop at
     any point leaves either the whole old star or the whole new one. ``dense_ids`` chooses between
     unique fact IDs that need no shuffle and dense, repeatable ones (``operators.star.fact_table``).
+    ``case_blind`` compares modalities, exception types and statuses without letter case and
+    trailing spaces, as many databases do.
     """
-    staging = wh.read(preset.STAGING_TABLE)
-    star = st.build_star(staging, dense_ids)
-    report = st.guard(staging, star.dims)
+    base, version = wh.last_commit(), _new_version()
+    result = _write_star(wh, wh.read(preset.STAGING_TABLE), version, strict, dense_ids, case_blind)
+    wh.commit(version, STAR_TABLES, base)
+    _follow(wh)
+    return result
+
+
+def _write_star(wh: Warehouse, staging: DataFrame, version: str, strict: bool = False, dense_ids: bool = False, case_blind: bool = False) -> RefreshResult:
+    same = st.case_blind if case_blind else st.as_written
+    star = st.build_star(staging, dense_ids, same)
     if strict:
-        st.require_mapped(report)
+        st.require_mapped(st.guard(staging, star.dims, same))
+    counted = Observation("guard")
+    checked = st.with_causes(staging, star.dims, same).observe(counted, *st.cause_counts())
+    _write_version(wh, preset.LEFT_OUT_TABLE, st.left_out_rows(checked), version)
+    report = st.GuardReport(**{name: int(n) for name, n in counted.get.items()})
     if not report.clean:
         log.warning("staging rows left out of the fact: %s", report)
-    version = f"v-{uuid.uuid4().hex[:12]}"
     built = {preset.UNIT_TABLE: star.units, preset.MODALITY_TABLE: star.modalities, preset.STATUS_TABLE: star.statuses, preset.FACT_TABLE: star.fact}
-    paths = {name: _write_version(wh, name, df, f"{wh.location}/star/{version}/{name}") for name, df in built.items()}
-    units, modalities, statuses, fact = (wh.spark.read.parquet(path) for path in paths.values())
+    units, modalities, statuses, fact = (_write_version(wh, name, df, version) for name, df in built.items())
     audit = audit_constraints({"wh_unit": units, "wh_modality": modalities, "wh_status": statuses, "wh_fact": fact})
     require_no_violations(audit)
     rows = fact.count()
     if rows + report.left_out != report.staging_rows:
         raise ReconciliationError(f"{report.staging_rows} staging rows gave {rows} fact rows and {report.left_out} left out")
-    wh.commit_star(version)
-    _follow(wh)
     log.info("fact rows: %d", rows)
     return RefreshResult(report, rows)
 
@@ -262,19 +305,44 @@ def _staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_staging(clean_records(read_raw(spark, data_dir)))
 
 
+def _written_dimension(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    wh = new_warehouse(spark)
+    version = _new_version()
+    _write_version(wh, name, build(_staging_rows(spark, data_dir)), version)
+    wh.commit(version, [name], 0)
+    _follow(wh)
+    return wh.read(name)
+
+
 def dim_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchasing-unit dimension of the cleaned extract."""
-    return st.unit_dimension(_staging_rows(spark, data_dir))
+    """The purchasing-unit dimension of the cleaned extract, as written to the warehouse."""
+    return _written_dimension(spark, data_dir, preset.UNIT_TABLE, st.unit_dimension)
 
 
 def dim_modality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modality dimension (distinct normalised pairs) of the cleaned extract."""
-    return st.modality_dimension(_staging_rows(spark, data_dir))
+    """The modality dimension (distinct normalised pairs), as written to the warehouse."""
+    return _written_dimension(spark, data_dir, preset.MODALITY_TABLE, st.modality_dimension)
 
 
 def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The process-status dimension of the cleaned extract."""
-    return st.status_dimension(_staging_rows(spark, data_dir))
+    """The process-status dimension of the cleaned extract, as written to the warehouse."""
+    return _written_dimension(spark, data_dir, preset.STATUS_TABLE, st.status_dimension)
+
+
+def case_blind_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modalities and statuses with keys that ignore letter case and trailing spaces.
+
+    ``refresh_star(case_blind=True)`` builds the star by the same comparison.
+    """
+    staging = _staging_rows(spark, data_dir)
+    modality, exception = st.modality_name(F.col(preset.MODALITY)), st.exception_type(F.col(preset.EXCEPTION_TYPE))
+    members = F.array(
+        F.struct(F.lit("modality").alias("dimension"), modality.alias("name"), exception.alias("exception")),
+        F.struct(F.lit("status").alias("dimension"), st.status_name(F.col(preset.STATUS)).alias("name"), F.lit(None).cast("string").alias("exception")),
+    )
+    spelled = staging.select(F.explode(members).alias("m")).groupBy("m.dimension", "m.name", "m.exception").agg(F.count(F.lit(1)).alias("n"))
+    keys = [F.col("dimension"), st.case_blind(F.col("name")).alias("member"), st.case_blind(F.col("exception")).alias("exception_type")]
+    return spelled.groupBy(*keys).agg(F.max("name").alias("display_name"), F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("row_count"))
 
 
 def unmapped_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,14 +363,14 @@ def unmapped_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.unmapped_statuses(staging, st.status_dimension(staging))
 
 
-def refreshed_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, RefreshResult]:
+def refreshed_warehouse(spark: SparkSession, data_dir: str, strict: bool = False, case_blind: bool = False) -> tuple[Warehouse, RefreshResult]:
     wh = staged_warehouse(spark, data_dir)
-    return wh, refresh_star(wh)
+    return wh, refresh_star(wh, strict, case_blind=case_blind)
 
 
-def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact after rebuilding the star from staging."""
-    return fact_of(refreshed_warehouse(spark, data_dir)[0])
+def star_refresh(spark: SparkSession, data_dir: str, strict: bool = False, case_blind: bool = False) -> DataFrame:
+    """The fact after rebuilding the star from staging (options as in :func:`refresh_star`)."""
+    return fact_of(refreshed_warehouse(spark, data_dir, strict, case_blind)[0])
 
 
 def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,36 +451,119 @@ def kpi_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_reconcile_of(clean_records(read_raw(spark, data_dir)), star_refresh(spark, data_dir), saved_fact(spark, data_dir))
 
 
-def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str, strict: bool = False) -> dict[str, int]:
-    """The whole load into the named warehouse: raw records to a cleaned CSV, staging, star
-    and checks. Creates the database and tables when absent; every step replaces its output,
-    so a run restarted after a stop at any point ends with the same five tables as one
-    uninterrupted run. With ``strict``, an integrity fault in the cleaned records, or a row that a
-    dimension can't map, stops the load before the star changes. Returns each table's final row
-    count."""
+@dataclass
+class Gate:
+    """A condition of a strict load, and how many rows break it."""
+
+    name: str
+    error_code: int | None
+    faults: int
+
+    @property
+    def passed(self) -> bool:
+        return self.faults == 0
+
+
+def load_gates(cleaned: DataFrame) -> list[Gate]:
+    """Every gate of a strict load of cleaned records, all judged before anything is loaded."""
+    from .cleaning import INTEGRITY_CHECKS, clean_integrity_report
+
+    faults = clean_integrity_report(cleaned).first()
+    staging = to_staging(cleaned)
+    report = st.guard(staging, st.dimensions(staging))
+    unmapped = zip(st.CAUSES, (st.UNIT_ERROR, st.MODALITY_ERROR, st.STATUS_ERROR), strict=False)
+    return [*[Gate(c, None, faults[c]) for c in INTEGRITY_CHECKS], *[Gate(c, code, getattr(report, c)) for c, code in unmapped]]
+
+
+def require_open(gates: list[Gate]) -> None:
+    """End the run with an error that names every gate that failed."""
+    from .cleaning import IntegrityError
+
+    failed = [g for g in gates if not g.passed]
+    message = ", ".join(f"{g.name} {g.faults}" for g in failed)
+    if any(g.error_code is None for g in failed):
+        raise IntegrityError(f"integrity checks failed: {message}")
+    if failed:
+        raise st.UnmappedKeyError(failed[0].error_code, f"no dimension row for some staging rows ({message})")
+
+
+def _cleaned(spark: SparkSession, raw: DataFrame, location: str) -> DataFrame:
+    """The cleaned records, also written as the cleaned CSV file.
+
+    Later steps read the same rows from Parquet, which many tasks can read at once.
+    """
     from ..sources.contracts import require_source
-    from ..sources.tables import read_processed_csv
-    from .cleaning import clean_integrity_report, require_passed, run_etl, staging_schema_for_cleaned
+    from ..sources.tables import write_csv
+    from .cleaning import run_etl, staging_schema_for_cleaned
 
     require_source(raw)
+    rows = fresh_path(spark, "cleaned-rows")
+    run_etl(raw, rows, fmt="parquet")
+    cleaned = spark.read.schema(staging_schema_for_cleaned()).parquet(rows)
+    write_csv(cleaned, f"{location}/cleaned")
+    return cleaned
+
+
+def _load(wh: Warehouse, cleaned: DataFrame, base: int) -> None:
+    """Staging and the star from cleaned records, made current by one commit."""
+    require_cleaned(cleaned.columns)
+    require_warehouse(wh.spark, wh.database, {preset.STAGING_TABLE: preset.PROCESSED_COLUMNS, **_COLUMNS})
+    version = _new_version()
+    staging, _ = _write_staging(wh, cleaned, version)
+    _write_star(wh, staging, version)
+    wh.commit(version, [preset.STAGING_TABLE, *STAR_TABLES], base)
+    _follow(wh)
+
+
+def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str, strict: bool = False) -> dict[str, int]:
+    """The whole load into the named warehouse: raw records to a cleaned CSV, staging, star
+    and checks. Creates the database and tables when absent. One commit makes all five tables
+    current, so a stop at any point leaves the old ones or the new ones. With ``strict``, an
+    integrity fault in the cleaned records, or a row that a dimension can't map, ends the load with
+    an error before any table changes. Returns each table's final row count."""
     wh = create_tables(spark, database, location)
-    cleaned_path = f"{location}/cleaned"
-    run_etl(raw, cleaned_path, fmt="csv")
-    cleaned_file = read_processed_csv(spark, cleaned_path, staging_schema_for_cleaned())
+    base = wh.last_commit()
+    cleaned = _cleaned(spark, raw, location)
     if strict:
-        require_passed(clean_integrity_report(cleaned_file))
-    load_staging(wh, cleaned_file)
-    refresh_star(wh, strict=strict)
+        require_open(load_gates(cleaned))
+    _load(wh, cleaned, base)
     return {n: wh.count(n) for n in preset.WAREHOUSE_TABLES}
 
 
+def _fresh_location(spark: SparkSession) -> tuple[str, str]:
+    name = f"procurement_{uuid.uuid4().hex[:10]}"
+    return name, f"{shared_dir(spark)}/warehouse/{name}"
+
+
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load into a fresh warehouse; one row per table with its final row count."""
-    name = f"procurement_{uuid.uuid4().hex[:10]}"
-    counts = load_warehouse(spark, read_raw(spark, data_dir), name, f"{shared_dir(spark)}/warehouse/{name}")
+    counts = load_warehouse(spark, read_raw(spark, data_dir), *_fresh_location(spark))
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def strict_load(wh: Warehouse, raw: DataFrame, stop: bool = False) -> tuple[list[Gate], bool]:
+    """Load all five tables if every gate passes, else none. Returns the gates and whether it loaded.
+
+    With ``stop``, a failed gate ends the run with an error instead.
+    """
+    base = wh.last_commit()
+    cleaned = _cleaned(wh.spark, raw, fresh_path(wh.spark, "strict-load"))
+    gates = load_gates(cleaned)
+    if stop:
+        require_open(gates)
+    passed = all(g.passed for g in gates)
+    if passed:
+        _load(wh, cleaned, base)
+    return gates, passed
+
+
+def strict_load_job(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+    """The whole load with all gates on; one row per gate, with its faults."""
+    gates, loaded = strict_load(new_warehouse(spark), read_raw(spark, data_dir), stop)
+    rows = [(g.name, g.error_code, g.faults, g.passed, loaded) for g in gates]
+    return spark.createDataFrame(rows, "gate string, error_code int, faults bigint, passed boolean, loaded boolean")
+
+
 # Reference SQL (DuckDB) stating what the queries above return. Keys are numbered from 1 in
 # natural-key order, which is how this library assigns them.
 def _reference_sql():

@@ -120,6 +120,8 @@ MODALITY_TABLE = "Dim_Modality"
 STATUS_TABLE = "Dim_Process_Status"
 FACT_TABLE = "Fact_Procurement"
 WAREHOUSE_TABLES = [STAGING_TABLE, UNIT_TABLE, MODALITY_TABLE, STATUS_TABLE, FACT_TABLE]
+# Beside each star: the rows that could not become fact rows.
+LEFT_OUT_TABLE = "Rows_Left_Out"
 
 # Fact flag columns, in fact order, with the cleaned column each comes from.
 FACT_FLAGS = {
