@@ -51,10 +51,14 @@ def cleaned_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(read_raw_delta(spark, data_dir), keep=[preset.EXTRACTED_AT]).select(*STATE_COLUMNS)
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """One row per process code: the latest."""
+    return _ranked(_keyed(rows)).groupBy("_code").agg(F.max("_r").alias("_r")).select(*_unpack())
+
+
 def merge_state(state: DataFrame, delta: DataFrame) -> DataFrame:
     """The current state after applying ``delta``: one row per process code, latest wins."""
-    rows = _keyed(state.select(*STATE_COLUMNS).unionByName(delta.select(*STATE_COLUMNS)))
-    return _ranked(rows).groupBy("_code").agg(F.max("_r").alias("_r")).select(*_unpack())
+    return latest_rows(state.select(*STATE_COLUMNS).unionByName(delta.select(*STATE_COLUMNS)))
 
 
 def write_state(state: DataFrame, path: str) -> DataFrame:

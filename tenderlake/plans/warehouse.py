@@ -112,11 +112,11 @@ def create_tables(spark: SparkSession, database: str, location: str) -> Warehous
         path = f"{location}/{name}/initial"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet LOCATION '{path}'")
     wh = Warehouse(spark, database, location)
-    _follow(wh)
+    follow(wh)
     return wh
 
 
-def _follow(wh: Warehouse) -> None:
+def follow(wh: Warehouse) -> None:
     """Point the catalog's tables to their current contents, also after a stop between them."""
     for name in preset.WAREHOUSE_TABLES:
         path = wh.current(name)
@@ -130,7 +130,7 @@ def new_warehouse(spark: SparkSession, prefix: str = "procurement") -> Warehouse
     return create_tables(spark, name, f"{shared_dir(spark)}/warehouse/{name}")
 
 
-def _write_version(wh: Warehouse, name: str, df: DataFrame, version: str) -> DataFrame:
+def write_version(wh: Warehouse, name: str, df: DataFrame, version: str) -> DataFrame:
     """Write ``df`` as a table's contents in a new version, not yet visible, and read it back.
 
     The fact is written clustered by year within each file, so Parquet row-group statistics
@@ -144,7 +144,7 @@ def _write_version(wh: Warehouse, name: str, df: DataFrame, version: str) -> Dat
     return wh.spark.read.schema(out.schema).parquet(path)
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"v-{uuid.uuid4().hex[:12]}"
 
 
@@ -176,10 +176,10 @@ def load_staging(wh: Warehouse, cleaned: DataFrame, replace: bool = True) -> Loa
     require_warehouse(wh.spark, wh.database, {preset.STAGING_TABLE: preset.PROCESSED_COLUMNS, **_COLUMNS})
     existing = 0 if replace else wh.count(preset.STAGING_TABLE)
     if replace:
-        base, version = wh.last_commit(), _new_version()
+        base, version = wh.last_commit(), new_version()
         _, counts = _write_staging(wh, cleaned, version)
         wh.commit(version, [preset.STAGING_TABLE], base)
-        _follow(wh)
+        follow(wh)
     else:
         obs = Observation("staging")
         target = wh.read(preset.STAGING_TABLE).columns
@@ -198,7 +198,7 @@ def _reconciled(counts: LoadCounts) -> LoadCounts:
 
 def _write_staging(wh: Warehouse, cleaned: DataFrame, version: str) -> tuple[DataFrame, LoadCounts]:
     obs = Observation("staging")
-    written = _write_version(wh, preset.STAGING_TABLE, to_staging(cleaned).observe(obs, F.count(F.lit(1)).alias("n")), version)
+    written = write_version(wh, preset.STAGING_TABLE, to_staging(cleaned).observe(obs, F.count(F.lit(1)).alias("n")), version)
     return written, _reconciled(LoadCounts(0, int(obs.get["n"]), written.count()))
 
 
@@ -224,10 +224,10 @@ def refresh_star(wh: Warehouse, strict: bool = False, dense_ids: bool = False, c
     ``case_blind`` compares modalities, exception types and statuses without letter case and
     trailing spaces, as many databases do.
     """
-    base, version = wh.last_commit(), _new_version()
+    base, version = wh.last_commit(), new_version()
     result = _write_star(wh, wh.read(preset.STAGING_TABLE), version, strict, dense_ids, case_blind)
     wh.commit(version, STAR_TABLES, base)
-    _follow(wh)
+    follow(wh)
     return result
 
 
@@ -238,12 +238,12 @@ def _write_star(wh: Warehouse, staging: DataFrame, version: str, strict: bool =
         st.require_mapped(st.guard(staging, star.dims, same))
     counted = Observation("guard")
     checked = st.with_causes(staging, star.dims, same).observe(counted, *st.cause_counts())
-    _write_version(wh, preset.LEFT_OUT_TABLE, st.left_out_rows(checked), version)
+    write_version(wh, preset.LEFT_OUT_TABLE, st.left_out_rows(checked), version)
     report = st.GuardReport(**{name: int(n) for name, n in counted.get.items()})
     if not report.clean:
         log.warning("staging rows left out of the fact: %s", report)
     built = {preset.UNIT_TABLE: star.units, preset.MODALITY_TABLE: star.modalities, preset.STATUS_TABLE: star.statuses, preset.FACT_TABLE: star.fact}
-    units, modalities, statuses, fact = (_write_version(wh, name, df, version) for name, df in built.items())
+    units, modalities, statuses, fact = (write_version(wh, name, df, version) for name, df in built.items())
     audit = audit_constraints({"wh_unit": units, "wh_modality": modalities, "wh_status": statuses, "wh_fact": fact})
     require_no_violations(audit)
     rows = fact.count()
@@ -307,10 +307,10 @@ def _staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_dimension(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     wh = new_warehouse(spark)
-    version = _new_version()
-    _write_version(wh, name, build(_staging_rows(spark, data_dir)), version)
+    version = new_version()
+    write_version(wh, name, build(_staging_rows(spark, data_dir)), version)
     wh.commit(version, [name], 0)
-    _follow(wh)
+    follow(wh)
     return wh.read(name)
 
 
@@ -508,11 +508,11 @@ def _load(wh: Warehouse, cleaned: DataFrame, base: int) -> None:
     """Staging and the star from cleaned records, made current by one commit."""
     require_cleaned(cleaned.columns)
     require_warehouse(wh.spark, wh.database, {preset.STAGING_TABLE: preset.PROCESSED_COLUMNS, **_COLUMNS})
-    version = _new_version()
+    version = new_version()
     staging, _ = _write_staging(wh, cleaned, version)
     _write_star(wh, staging, version)
     wh.commit(version, [preset.STAGING_TABLE, *STAR_TABLES], base)
-    _follow(wh)
+    follow(wh)
 
 
 def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str, strict: bool = False) -> dict[str, int]:

@@ -116,7 +116,7 @@ def test_shuffle_free_fact_ids_are_unique_and_rows_unchanged(spark):
     assert "rangepartitioning" not in explained(loose)
 
 
-@pytest.mark.parametrize("stop", ["_write_version", "commit", "_follow", "_point"])
+@pytest.mark.parametrize("stop", ["write_version", "commit", "follow", "_point"])
 def test_a_stop_leaves_the_whole_old_or_new_star(spark, monkeypatch, stop):
     w = staged(spark, {"CODIGO_PROCESO": "A", "CODIGO_UNIDAD_COMPRA": "10"})
     wh.refresh_star(w)
@@ -135,7 +135,7 @@ def test_a_stop_leaves_the_whole_old_or_new_star(spark, monkeypatch, stop):
         with pytest.raises(KeyboardInterrupt):
             wh.refresh_star(w)
     units = {(r.Process_Code, r.Unit_Code) for r in wh.fact_of(w).join(w.read(preset.UNIT_TABLE), "Unit_Key").collect()}
-    assert units == ({("A", 10)} if stop in ("_write_version", "commit") else {("A", 10), ("B", 5)})
+    assert units == ({("A", 10)} if stop in ("write_version", "commit") else {("A", 10), ("B", 5)})
     again = wh.create_tables(spark, w.database, w.location)
     assert spark.table(again.table(preset.FACT_TABLE)).count() == len(units)
 
