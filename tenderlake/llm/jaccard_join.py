@@ -26,7 +26,9 @@ from tenderlake.llm.words import mix, shingles, slices, split_words
 #: So many of the most frequent shingles come last, by frequency; the list is sent to every task.
 FREQUENT = 50_000
 #: Shingles that a task gathers before it counts them.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
+#: Up to so many ids go to the texts; beyond that, the texts are shuffled to meet them.
+SENT_IDS = 500_000
 #: 64-bit words of a set's parity sketch.
 SKETCH = 8
 
@@ -132,20 +134,31 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([count(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: Fraction, work: Workspace) -> DataFrame:
-    """The pairs (a, b) that are similar enough: the second order first, then whole sets.
+def _beside(pairs: DataFrame, facts: DataFrame, *columns: str) -> DataFrame:
+    """Pairs (a, b) with the given facts of both documents, named for their side."""
+    side = lambda x: facts.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
-    ``sets`` is bucketed by doc_id, so it isn't moved. What it has for ``b``, which may stand in
-    many pairs, is looked up once per document.
-    """
+
+def _alike(pairs: DataFrame, outline: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs whose sketches don't differ in more bits than similar sets can."""
     num, den = least.numerator, least.denominator
+    apart = "+".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH))
+    enough = F.expr(f"{den + num} * ({apart}) <= {den - num} * (n_shingles_a + n_shingles_b)")
+    return _beside(pairs, outline, "n_shingles", "sketch").where(enough).select("a", "b").distinct()
+
 
-    def both(pairs: DataFrame, *columns: str) -> DataFrame:
-        side = lambda x: sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
-        return pairs.join(side("a"), "a").join(pairs.select("b").distinct().join(side("b"), "b"), "b")
+def _similar(pairs: DataFrame, texts: DataFrame, whole: Callable, least: Fraction, work: Workspace) -> DataFrame:
+    """The pairs (a, b) that are similar enough: the second order first, then whole sets.
 
-    met = work.store(both(pairs, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b"), "met")
-    shared = both(met, "n_shingles", "members").withColumn("shared", _shared("members_a", "members_b"))
+    Only documents that stand in a pair have their sets built.
+    """
+    num, den = least.numerator, least.denominator
+    inside = work.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "inside")
+    inside = F.broadcast(inside) if inside.count() <= SENT_IDS else inside
+    sets = work.store(texts.join(inside, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, n_shingles long, members binary, first array<long>"), "sets")
+    met = work.store(_beside(pairs, sets, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b").distinct(), "met")
+    shared = _beside(met, sets, "n_shingles", "members").withColumn("shared", _shared("members_a", "members_b"))
     return shared.where(F.expr(f"{den} * shared >= {num} * (n_shingles_a + n_shingles_b - shared)")).select("a", "b")
 
 
@@ -201,13 +214,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     met = postings.groupBy("shingle").agg(*lengths).where(f"docs > 2 or (docs = 2 and {den + num} * rest >= {num} * sizes)").select("shingle")
     lists = work.store(postings.join(met, "shingle").select("shingle", "doc_id", "n", "at").distinct(), "lists")
 
-    inside = texts.join(_unsettled(lists, None).select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = work.store_by(inside.mapInArrow(_whole(words, Order(common, 4), least), "doc_id long, n_shingles long, members binary, first array<long>"), "doc_id", "sets")
-
+    whole = _whole(words, Order(common, 4), least)
     here = _unsettled(lists, None)
     centre = here.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "n", "at", "component"), F.struct("at", "doc_id")).alias("other"))
-    compared = work.store(_met(here, centre.select("shingle", "other.*"), least), "compared")
-    links = copies.union(work.store(_similar(compared, sets, least, work), "similar"))
+    compared = work.store(_alike(_met(here, centre.select("shingle", "other.*"), least), named, least), "compared")
+    links = copies.union(work.store(_similar(compared, texts, whole, least, work), "similar"))
     groups = work.store(connected_components(links, work), "groups")
 
     sketches = distinct.select("doc_id", F.col("n_shingles").alias("n"), "sketch").distinct()
@@ -216,8 +227,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     outside = here.join(largest, "shingle").where("component <> largest").drop("largest")
     rest = _met(here, outside, least, sketched=True).join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(work.store(_similar(rest, sets, least, work), "similar"))
+    rest = work.store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
+    links = links.union(work.store(_similar(rest, texts, whole, least, work), "similar"))
     groups = connected_components(links, work).select(F.col("id").alias("doc_id"), "component")
     rows = outline.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     return work.finish(rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
