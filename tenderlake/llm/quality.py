@@ -87,7 +87,7 @@ def _evidence(forms: DataFrame, labels: DataFrame) -> Column:
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINED_ON)
     sample = forms.join(known, "doc_id").select("doc_id", F.col("quality").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    sample = stored(sample.coalesce(1).sortWithinPartitions("doc_id"), "labelled")
+    sample = stored(sample.repartition(1).sortWithinPartitions("doc_id"), "labelled")
     good, rows = sample.agg(F.sum("label"), F.count("*")).first()
     if not rows or good in (0, rows):  # one kind of label says nothing about form
         return F.lit(float(np.clip(np.log(((good or 0) + 1) / (rows - (good or 0) + 1)), -SURE, SURE)))
