@@ -129,7 +129,9 @@ def personal_data(text: str) -> list[Span]:
         new = Rewritten(text)
         for kind, found in plain_spans(new.text).items():
             hidden = [span for start, end in found if (span := new.back(start, end))]
-            spans += [Span(*(span[0], len(text[: span[1]].rstrip()) if text[span[0] : span[1]].strip() else span[1]), kind, False) for span in clear_of(hidden, plain[kind])]
+            for start, end in clear_of(hidden, plain[kind]):
+                found = text[start:end].rstrip()
+                spans.append(Span(start, start + len(found) if found else end, kind, False))
     return in_order(spans, KINDS)
 
 
