@@ -22,8 +22,9 @@ from tenderlake.llm.tables import stored
 BLANK = r"\x20\x09-\x0D"
 #: Ranges of the random order in which a source's line is summed up, each by one task at most.
 STRETCHES = 4096
-#: A prime above any number of blocks in a source; multiplying by it permutes them.
-PRIME = 2_147_483_647
+#: Primes above any number of blocks in a source. Multiplying by one permutes the blocks, unless its
+#: remainder is 1 or -1, which only shifts or turns them; then the next one is taken.
+PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587, 2_147_483_579)
 
 
 def word_count(text: str) -> Column:
@@ -163,7 +164,8 @@ def mix_sources(
     drawn = turns.withColumn("end", F.expr("least(start + size, quota)")).where("start < end")
     parts = drawn.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
     parts = parts.withColumn("from", F.expr(f"greatest(start, block * {block_words})")).withColumn("to", F.expr(f"least(end, (block + 1) * {block_words})"))
-    parts = parts.withColumn("rank", F.expr(f"(block * {PRIME} + number) % blocks")).join(ranks, ["number", "rank"])
+    factor = f"coalesce(get(filter(array{PRIMES}, p -> p % blocks between 2 and blocks - 2), 0), {PRIMES[0]})"
+    parts = parts.withColumn("rank", F.expr(f"(block * {factor} + number) % blocks")).join(ranks, ["number", "rank"])
     mix = parts.select("doc_id", "copy", F.expr("from - start").alias("first_word"), F.expr("to - from").alias("words"), "shard", F.xxhash64("shard", "doc_id", "copy", "from").alias("place"))
     return sized.select("doc_id", "copy", "size", "source_size", "target"), mix
 
