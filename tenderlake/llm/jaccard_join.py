@@ -24,13 +24,13 @@ from tenderlake.llm.tables import Workspace
 from tenderlake.llm.words import mix, shingles, slices, split_words
 
 #: So many of the most frequent shingles come last, by frequency; the list is sent to every task.
-FREQUENT = 50_000
+FREQUENT = 1_000_000
 #: Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 1_000_000
-#: Up to so many ids go to the texts; beyond that, the texts are shuffled to meet them.
-SENT_IDS = 500_000
+#: Up to so many small rows go to every task; beyond that, both sides of a join are shuffled.
+SENT_ROWS = 500_000
 #: 64-bit words of a set's parity sketch.
-SKETCH = 8
+SKETCH = 6
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -48,7 +48,7 @@ def _frequent(words: int) -> Callable:
         def counted() -> pa.RecordBatch:
             found, seen = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            often = seen >= 3
+            often = seen >= 2
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(seen[often].astype(np.int64))], ["shingle", "seen"])
 
         for _, sets in _sets(batches, words):
@@ -134,6 +134,11 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([count(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Stored rows of an id or a fingerprint each, to be broadcast if they are few."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def _beside(pairs: DataFrame, facts: DataFrame, *columns: str) -> DataFrame:
     """Pairs (a, b) with the given facts of both documents, named for their side."""
     side = lambda x: facts.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
@@ -154,8 +159,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, whole: Callable, least: Fractio
     Only documents that stand in a pair have their sets built.
     """
     num, den = least.numerator, least.denominator
-    inside = work.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "inside")
-    inside = F.broadcast(inside) if inside.count() <= SENT_IDS else inside
+    inside = _sent(work.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "inside"))
     sets = work.store(texts.join(inside, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, n_shingles long, members binary, first array<long>"), "sets")
     met = work.store(_beside(pairs, sets, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b").distinct(), "met")
     shared = _beside(met, sets, "n_shingles", "members").withColumn("shared", _shared("members_a", "members_b"))
@@ -199,12 +203,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     work = Workspace(docs.sparkSession, "similar-documents")
     texts = docs.select("doc_id", "text")
     counts = texts.mapInArrow(_frequent(words), "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    top = counts.orderBy(F.desc("seen"), "shingle").limit(frequent).collect()
-    common = np.array([r.shingle for r in reversed(top)], np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("seen"), "shingle").limit(frequent).select("shingle").toArrow()
+    common = top.column(0).to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
     outline = work.store(texts.mapInArrow(_outline(words, Order(common, 3), least), "doc_id long, n_shingles long, fingerprint binary, sketch array<long>, first array<long>"), "outline")
     named = outline.where("doc_id is not null and n_shingles > 0")
-    equal = work.store(named.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal")
+    equal = _sent(work.store(named.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal"))
     copies = work.store(named.select("fingerprint", F.col("doc_id").alias("a")).join(equal, "fingerprint").where("a <> b").select("a", "b").distinct(), "copies")
 
     distinct = named.join(equal, "fingerprint", "left").where("b is null or b = doc_id")
