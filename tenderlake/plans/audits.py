@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import preset
+from ..functions.parsing import is_valid_amount
+from ..operators.cleaning import parse_records
 from ..operators.quantiles import exact_quantiles
+from ..sources.tables import read_raw
 from .warehouse_reports import AMOUNT, CODE, _base_amounts, fact
 
 # Scale factor that turns a median absolute deviation into a normal standard deviation.
@@ -63,6 +67,24 @@ def amount_outliers(spark: SparkSession, data_dir: str, threshold: float = 10.0)
     )
 
 
+def process_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each process code got to: raw extract, staging, rebuilt fact and saved fact.
+
+    Both sides are marked and counted in one grouping, so a code on any number of rows is reduced in
+    every task before the shuffle. An empty code counts as none, which is a code of its own.
+    """
+    raw = parse_records(read_raw(spark, data_dir))
+    code, kept = F.nullif(F.col(preset.CODE), F.lit("")), is_valid_amount(F.col(preset.AMOUNT))
+    loaded = kept & code.isNotNull() & F.col(preset.UNIT_CODE).isNotNull()
+    stages = {"raw_rows": F.lit(True), "rejected_rows": ~kept, "staged_rows": kept, "loaded_rows": loaded}
+    marked = raw.select(code.alias(CODE), *[c.alias(n) for n, c in stages.items()], F.lit(False).alias("saved_rows"))
+    saved = fact(spark, data_dir).select(F.nullif(F.col(CODE), F.lit("")).alias(CODE), *[F.lit(False).alias(n) for n in stages], F.lit(True).alias("saved_rows"))
+    counts = marked.unionByName(saved).groupBy(CODE).agg(*[F.count_if(n).alias(n) for n in (*stages, "saved_rows")])
+    lost = {"raw_rows": "saved only", "staged_rows": "rejected", "loaded_rows": "not loaded", "saved_rows": "new"}
+    outcome = F.coalesce(*[F.when(F.col(n) == 0, F.lit(name)) for n, name in lost.items()], F.lit("kept"))
+    return counts.withColumn("outcome", outcome)
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 _BASE = "Currency = 'DOP' AND Estimated_Amount IS NOT NULL"
 

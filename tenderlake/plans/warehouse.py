@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from ..operators.cleaning import clean_records, staging_schema, to_staging
 from ..session import fresh_path, shared_dir
 from ..sources.contracts import ReconciliationError, require_cleaned, require_warehouse
 from ..sources.tables import read_raw, read_raw_delta
+from ..sources.versions import Versions
 from .warehouse_reports import audit_constraints, require_no_violations
 
 log = logging.getLogger(__name__)
@@ -43,17 +43,11 @@ _DDL = {
 _COLUMNS = {name: [part.split()[0] for part in ddl.replace("(18,2)", "").split(", ")] for name, ddl in _DDL.items()}
 
 
-class ConflictError(RuntimeError):
-    """Another load has changed the warehouse while this one ran."""
-
-
 @dataclass
-class Warehouse:
-    """A warehouse database: its catalog name and the folder its tables live under."""
+class Warehouse(Versions):
+    """A warehouse database: the folder its tables live under, and its catalog name."""
 
-    spark: SparkSession
     database: str
-    location: str
 
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
@@ -63,42 +57,6 @@ class Warehouse:
         path = self.current(name)
         return self.spark.read.parquet(path) if path else self.spark.table(self.table(name))
 
-    def _files(self, path: str) -> tuple:
-        file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return file.getFileSystem(self.spark._jsc.hadoopConfiguration()), file
-
-    def last_commit(self) -> int:
-        """The number of the latest commit, 0 if there is none. A load notes it before it reads."""
-        fs, folder = self._files(f"{self.location}/commits")
-        return max([int(f.getPath().getName()) for f in fs.listStatus(folder)] if fs.exists(folder) else [], default=0)
-
-    def current(self, name: str) -> str | None:
-        """The folder with a table's contents: that of the last commit that wrote it."""
-        for number in range(self.last_commit(), 0, -1):
-            fs, record = self._files(f"{self.location}/commits/{number:09d}")
-            if not fs.getFileStatus(record).getLen():
-                continue  # its writer stopped before it was complete
-            stream = fs.open(record)
-            version, *tables = stream.readUTF().split()
-            stream.close()
-            if name in tables:
-                return f"{self.location}/versions/{version}/{name}"
-        return None
-
-    def commit(self, version: str, tables: list[str], after: int) -> None:
-        """Make the tables written to a version current, all at once.
-
-        ``after`` is the last commit when this load began to read. If another load has committed
-        since, its number is taken and this one fails rather than undo it.
-        """
-        fs, record = self._files(f"{self.location}/commits/{after + 1:09d}")
-        try:
-            stream = fs.create(record, False)
-        except Py4JJavaError as e:
-            raise ConflictError(f"another load has changed {self.database} since commit {after}") from e
-        stream.writeUTF(" ".join([version, *tables]))
-        stream.close()
-
     def count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -111,7 +69,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> Warehous
     for name, cols in ddl.items():
         path = f"{location}/{name}/initial"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet LOCATION '{path}'")
-    wh = Warehouse(spark, database, location)
+    wh = Warehouse(spark, location, database)
     follow(wh)
     return wh
 
@@ -136,7 +94,7 @@ def write_version(wh: Warehouse, name: str, df: DataFrame, version: str) -> Data
     The fact is written clustered by year within each file, so Parquet row-group statistics
     let a filter on the year skip the other years' rows.
     """
-    path = f"{wh.location}/versions/{version}/{name}"
+    path = f"{wh.folder(version)}/{name}"
     out = df.select(*wh.spark.table(wh.table(name)).columns) if name in preset.WAREHOUSE_TABLES else df
     if name == preset.FACT_TABLE:
         out = out.sortWithinPartitions("Year", "Month")

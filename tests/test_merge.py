@@ -12,6 +12,7 @@ from tenderlake import preset
 from tenderlake.operators.cleaning import clean_records, to_staging
 from tenderlake.plans import star_merge, warehouse as wh
 from tenderlake.plans.delta import cleaned_delta
+from tenderlake.sources.versions import ConflictError
 
 from rows import raw_frame
 
@@ -74,7 +75,7 @@ def test_a_merge_fails_if_another_load_has_committed(spark, monkeypatch):
         return real(saved, changed)
 
     monkeypatch.setattr(star_merge, "merge_rows", slowly)
-    with pytest.raises(wh.ConflictError):
+    with pytest.raises(ConflictError):
         star_merge.merge_delta(w, delta(spark, {"CODIGO_PROCESO": "C"}))
     assert set(rows(w)) == {"A", "B"}
 

@@ -71,7 +71,7 @@ def test_missing_tables_are_reported_before_any_write(spark):
     from tenderlake.sources.contracts import ContractError
 
     spark.sql("CREATE DATABASE IF NOT EXISTS empty_warehouse_for_test")
-    w = wh.Warehouse(spark, "empty_warehouse_for_test", "unused")
+    w = wh.Warehouse(spark, "unused", "empty_warehouse_for_test")
     with pytest.raises(ContractError, match="Fact_ID"):
         wh.load_staging(w, clean_records(raw_frame(spark)))
 
@@ -95,7 +95,7 @@ def test_load_rerun_gives_the_same_tables(spark, small_dir):
     name = f"rerun_{uuid.uuid4().hex[:8]}"
     location = tempfile.mkdtemp(prefix="rerun-")
     first = wh.load_warehouse(spark, read_raw(spark, small_dir), name, location)
-    w = wh.Warehouse(spark, name, location)
+    w = wh.Warehouse(spark, location, name)
     fact_before = sorted(map(str, wh.fact_of(w).drop("Fact_ID").collect()))
     second = wh.load_warehouse(spark, read_raw(spark, small_dir), name, location)
     assert first == second
@@ -149,4 +149,4 @@ def test_a_strict_load_stops_before_the_star_changes(spark, tmp_path):
         load({"CODIGO_PROCESO": "B"}, {"CODIGO_PROCESO": "B"})
     with pytest.raises(st.UnmappedKeyError):
         load({"CODIGO_PROCESO": "B", "CODIGO_UNIDAD_COMPRA": None})
-    assert [r.Process_Code for r in wh.fact_of(wh.Warehouse(spark, "strict_load_for_test", str(tmp_path))).collect()] == ["A"]
+    assert [r.Process_Code for r in wh.fact_of(wh.Warehouse(spark, str(tmp_path), "strict_load_for_test")).collect()] == ["A"]
