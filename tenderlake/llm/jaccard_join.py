@@ -23,8 +23,8 @@ from tenderlake.llm.components import connected_components
 from tenderlake.llm.tables import Workspace
 from tenderlake.llm.words import mix, shingles, slices, split_words
 
-#: So many of the most frequent shingles come last, by frequency; the list is sent to every task.
-FREQUENT = 1_000_000
+#: Up to so many of the most frequent shingles come last, by frequency; the list is sent to every task.
+FREQUENT = 400_000
 #: Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 1_000_000
 #: Up to so many small rows go to every task; beyond that, both sides of a join are shuffled.
@@ -61,11 +61,27 @@ def _frequent(words: int) -> Callable:
     return count
 
 
+def _most_frequent(counts: DataFrame, most: int) -> np.ndarray:
+    """The shingles seen most often, the rarest of them first: at most ``most``, down to one frequency."""
+    level = F.floor(F.log2("seen") * 16)
+    total, least = 0, None
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += r["count"]
+        if total > most:
+            break
+        least = r["level"]
+    if least is None:
+        return np.zeros(0, np.uint64)
+    top = counts.where(level >= least).toArrow()
+    shingle, seen = (top.column(i).to_numpy() for i in (0, 1))
+    return shingle[np.lexsort((shingle, seen))].view(np.uint64)
+
+
 class Order:
     """A global order of shingles: by a seeded hash, but frequent ones last by frequency."""
 
     def __init__(self, frequent: np.ndarray, seed: int) -> None:
-        self.by_hash = np.argsort(frequent)
+        self.by_hash = np.argsort(frequent).astype(np.int32)
         self.frequent = frequent[self.by_hash]
         self.seed = np.uint64(seed)
 
@@ -203,8 +219,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     work = Workspace(docs.sparkSession, "similar-documents")
     texts = docs.select("doc_id", "text")
     counts = texts.mapInArrow(_frequent(words), "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    top = counts.orderBy(F.desc("seen"), "shingle").limit(frequent).select("shingle").toArrow()
-    common = top.column(0).to_numpy()[::-1].astype(np.int64).view(np.uint64)
+    common = _most_frequent(work.store(counts, "counts"), frequent)
 
     outline = work.store(texts.mapInArrow(_outline(words, Order(common, 3), least), "doc_id long, n_shingles long, fingerprint binary, sketch array<long>, first array<long>"), "outline")
     named = outline.where("doc_id is not null and n_shingles > 0")
