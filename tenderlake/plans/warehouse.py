@@ -344,13 +344,25 @@ def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 _DIFF_COLUMNS = ["Process_Code", "Estimated_Amount", "Currency", "Year", "Month", "Quarter"]
 
 
-def multiset_diff(saved: DataFrame, recomputed: DataFrame, cols=_DIFF_COLUMNS) -> DataFrame:
-    """Rows in one projection and not the other, repeats counted (nulls equal nulls)."""
+def multiset_diff(saved: DataFrame, recomputed: DataFrame, cols=_DIFF_COLUMNS, buckets: int = 4096) -> DataFrame:
+    """Rows in one projection and not the other, repeats counted (nulls equal nulls).
+
+    Rows fall into buckets by their hash, and each side's hashes are summed per bucket. Only rows of
+    buckets whose sums differ are shuffled and counted, so tables that agree cost two scans.
+    """
     s = saved.select(*cols)
     r = recomputed.select(*[F.col(c).cast(s.schema[c].dataType).alias(c) for c in cols])
-    return s.exceptAll(r).select(F.lit("saved_only").alias("side"), *cols).unionByName(
-        r.exceptAll(s).select(F.lit("recomputed_only").alias("side"), *cols)
-    )
+    # A null adds nothing to a hash, so which columns are null is hashed too.
+    hashed = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+    both = s.withColumn("_sign", F.lit(1)).unionByName(r.withColumn("_sign", F.lit(-1))).withColumn("_hash", hashed)
+    both = both.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    halves = [F.col("_hash").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("_hash", 32)]
+    sums = both.groupBy("_bucket").agg(F.sum("_sign").alias("_rows"), *[F.sum(F.col("_sign") * h).alias(f"_half{i}") for i, h in enumerate(halves)])
+    # One row per bucket at most, so broadcasting them is safe.
+    differing = F.broadcast(sums.where("_rows <> 0 or _half0 <> 0 or _half1 <> 0").select("_bucket"))
+    counts = both.join(differing, "_bucket", "left_semi").groupBy(*cols).agg(F.sum("_sign").cast("int").alias("_n")).where("_n <> 0")
+    side = F.when(F.col("_n") > 0, "saved_only").otherwise("recomputed_only").alias("side")
+    return counts.select(side, *cols, F.explode(F.array_repeat(F.lit(0), F.abs("_n")))).drop("col")
 
 
 def persisted_diff(spark: SparkSession, data_dir: str) -> DataFrame:

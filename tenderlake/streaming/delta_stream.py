@@ -7,11 +7,13 @@ overwrite, so a batch replayed after a failure replaces its own earlier output i
 adding to it: no row is lost or repeated.
 
 The per-day KPIs are a streaming aggregation whose state Spark keeps in the checkpoint; the
-complete result (one row per extraction day, so small) is rewritten after each batch.
+complete result (one row per extraction day, so small) is written to a new folder after each batch
+and then made current, so readers always find a whole one.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from ..operators.cleaning import clean_records, rejected_rows
 from ..plans.reference_sql import CLEANED_DELTA_SQL
 from ..session import fresh_path
 from ..sources.tables import null_tokens
+from ..sources.versions import Versions
 
 # The delta extract's schema: the 18 source columns as text, then the extraction stamp.
 DELTA_SCHEMA = T.StructType(
@@ -118,11 +121,26 @@ def daily_kpis(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_kpi_stream(spark: SparkSession, source: str, results: str, checkpoint: str, files_per_batch: int | None = None):
-    """Update the per-day results table after each batch; state survives restarts."""
+RESULTS = "results"
+
+
+def publish(results: Versions, rows: DataFrame) -> None:
+    """Replace a stream's results; a stop before the end leaves the earlier ones."""
+    base, version = results.last_commit(), f"v-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{results.folder(version)}/{RESULTS}")
+    results.commit(version, [RESULTS], base)
+
+
+def published(results: Versions) -> DataFrame:
+    """A stream's latest whole results."""
+    return results.spark.read.parquet(results.current(RESULTS))
+
+
+def run_kpi_stream(spark: SparkSession, source: str, results: Versions, checkpoint: str, files_per_batch: int | None = None):
+    """Update the per-day results after each batch; state survives restarts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(results)
+        publish(results, batch)
 
     query = (
         daily_kpis(read_delta_stream(spark, source, files_per_batch))
@@ -139,8 +157,9 @@ def run_kpi_stream(spark: SparkSession, source: str, results: str, checkpoint: s
 def delta_stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-extraction-day base-currency counts and totals, maintained by a streaming query."""
     base = fresh_path(spark, "delta_kpis")
-    run_kpi_stream(spark, f"{data_dir.rstrip('/')}/procurement_delta.parquet", f"{base}/results", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/results")
+    results = Versions(spark, f"{base}/results")
+    run_kpi_stream(spark, f"{data_dir.rstrip('/')}/procurement_delta.parquet", results, f"{base}/_checkpoint")
+    return published(results)
 
 
 # Reference SQL (DuckDB) stating what the streams' final results are.

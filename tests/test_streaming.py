@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from tenderlake.sources.versions import Versions
 from tenderlake.streaming import delta_stream as ds
 
 
@@ -50,12 +51,12 @@ def test_daily_kpis_resume_without_double_counting(spark, small_dir):
     os.makedirs(src)
     half = src_table.num_rows // 2
     pq.write_table(src_table.slice(0, half), os.path.join(src, "part-0.parquet"))
-    results, ckpt = os.path.join(work, "results"), os.path.join(work, "ckpt")
+    results, ckpt = Versions(spark, os.path.join(work, "results")), os.path.join(work, "ckpt")
     ds.run_kpi_stream(spark, src, results, ckpt, files_per_batch=1)
     pq.write_table(src_table.slice(half), os.path.join(src, "part-1.parquet"))
     ds.run_kpi_stream(spark, src, results, ckpt, files_per_batch=1)
     ds.run_kpi_stream(spark, src, results, ckpt, files_per_batch=1)
-    got = {r.extract_date: (r.row_count, r.dop_rows, r.dop_total) for r in spark.read.parquet(results).collect()}
+    got = {r.extract_date: (r.row_count, r.dop_rows, r.dop_total) for r in ds.published(results).collect()}
     full = ds.delta_stream_daily_kpis(spark, small_dir)
     want = {r.extract_date: (r.row_count, r.dop_rows, r.dop_total) for r in full.collect()}
     assert got == want
