@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlake.session import fresh_path
 
 
+#: With this setting, Spark removes a query's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _leaving_no_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries begun inside keep no shuffle files, which else stay until the driver collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared one, and read it back."""
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    with _leaving_no_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -32,7 +50,8 @@ class Workspace:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         path = self._next(name)
-        df.write.parquet(path)
+        with _leaving_no_shuffles(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def store_by(self, df: DataFrame, key: str, name: str) -> DataFrame:
@@ -42,7 +61,8 @@ class Workspace:
         """
         table = f"{name}_{uuid4().hex}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        df.write.bucketBy(buckets, key).option("path", self._next(name)).saveAsTable(table)
+        with _leaving_no_shuffles(self.spark):
+            df.write.bucketBy(buckets, key).option("path", self._next(name)).saveAsTable(table)
         rows = self.spark.table(table)
         self.spark.sql(f"DROP TABLE {table}")  # the files stay
         return rows
