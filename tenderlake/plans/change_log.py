@@ -38,14 +38,10 @@ class ProcessState(Versions):
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The whole state, or some of its buckets. A bucket without processes has no folder."""
         names = self._names() if buckets is None else [self._names()[b] for b in buckets]
-        paths = [path for path in self.contents(names).values() if self._exists(path)]
+        paths = [path for path in self.contents(names).values() if self.exists(path)]
         schema = cleaned_schema()
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _exists(self, path: str) -> bool:
-        fs, folder = self._files(path)
-        return fs.exists(folder)
-
     def bucket(self, code) -> F.Column:
         return F.pmod(F.xxhash64(code), F.lit(self.buckets)).cast("int")
 

@@ -48,7 +48,7 @@ def saved_star(warehouse: wh.Warehouse) -> SavedStar:
     return SavedStar(*(warehouse.read(t) for t in (preset.UNIT_TABLE, preset.MODALITY_TABLE, preset.STATUS_TABLE, preset.FACT_TABLE)))
 
 
-def _extended(saved: DataFrame, found: DataFrame, key: str, used: int | None) -> tuple[DataFrame, DataFrame]:
+def extended(saved: DataFrame, found: DataFrame, key: str, used: int | None) -> tuple[DataFrame, DataFrame]:
     """A dimension with the members it lacked, and one key for each of its members.
 
     ``found`` has the members of the delta. ``used`` is the greatest key of the fact.
@@ -68,9 +68,9 @@ def merge_rows(saved: SavedStar, rows: DataFrame) -> tuple[SavedStar, int]:
     """
     used = saved.fact.agg(*map(F.max, ("Unit_Key", "Modality_Key", "Status_Key", "Fact_ID"))).first()
     found = st.dimensions(rows)
-    units, unit_keys = _extended(saved.units, found.units, "Unit_Key", used[0])
-    modalities, modality_keys = _extended(saved.modalities, found.modalities, "Modality_Key", used[1])
-    statuses, status_keys = _extended(saved.statuses, found.statuses, "Status_Key", used[2])
+    units, unit_keys = extended(saved.units, found.units, "Unit_Key", used[0])
+    modalities, modality_keys = extended(saved.modalities, found.modalities, "Modality_Key", used[1])
+    statuses, status_keys = extended(saved.statuses, found.statuses, "Status_Key", used[2])
 
     codes = rows.select(F.col(preset.CODE).alias("Process_Code"))
     replaced = saved.fact.join(codes, "Process_Code", "left_semi").groupBy("Process_Code").agg(F.min("Fact_ID").alias("_least"), F.count(F.lit(1)).alias("_rows"))

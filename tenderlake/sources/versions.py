@@ -26,6 +26,10 @@ class Versions:
         file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return file.getFileSystem(self.spark._jsc.hadoopConfiguration()), file
 
+    def exists(self, path: str) -> bool:
+        fs, file = self._files(path)
+        return fs.exists(file)
+
     def last_commit(self) -> int:
         """The number of the latest commit, 0 if there is none. A load notes it before it reads."""
         fs, folder = self._files(f"{self.location}/commits")
