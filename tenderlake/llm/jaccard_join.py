@@ -2,8 +2,8 @@
 
 Two documents can only be similar enough if, under any one global order of all shingles, the
 first few shingles of both have one in common. The join asks for that under two orders at once:
-pairs that meet under the first order must also meet under the second before their whole sets are
-compared. Both orders put the most frequent shingles last, so shared boilerplate rarely makes
+pairs that meet under the first order must also meet under the second, and have sketches that don't
+differ too much, before their whole sets are built and compared. Both orders put the most frequent shingles last, so shared boilerplate rarely makes
 documents meet. The orders only decide which pairs are compared, never the result.
 """
 
@@ -29,8 +29,9 @@ FREQUENT = 400_000
 COUNTED_AT_ONCE = 1_000_000
 #: Up to so many small rows go to every task; beyond that, both sides of a join are shuffled.
 SENT_ROWS = 500_000
-#: 64-bit words of a set's parity sketch.
+#: 64-bit words of a set's parity sketch: every document's, and that of documents which stand in a pair.
 SKETCH = 6
+WIDE_SKETCH = 64
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -98,12 +99,12 @@ def _prefix(members: np.ndarray, order: Order, least: Fraction) -> np.ndarray:
     return order.first(members, n - -(-n * least.numerator // least.denominator) + 1) if n else members
 
 
-def _sketch(members: np.ndarray) -> np.ndarray:
+def _sketch(members: np.ndarray, size: int) -> np.ndarray:
     """Whether an odd number of shingles falls on each bit.
 
     The sketches of two sets differ in no more bits than the sets do in shingles.
     """
-    bits = np.bincount((mix(members) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    bits = np.bincount((mix(members) % np.uint64(64 * size)).astype(np.int64), minlength=64 * size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
@@ -120,23 +121,33 @@ def _outline(words: int, order: Order, least: Fraction) -> Callable:
         for part, sets in _sets(batches, words):
             sums = [np.array([mix(s).sum(dtype=np.uint64), mix(~s).sum(dtype=np.uint64)]).tobytes() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.binary()), _lists([_sketch(s) for s in sets]), _lists([_prefix(s, order, least) for s in sets])],
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.binary()), _lists([_sketch(s, SKETCH) for s in sets]), _lists([_prefix(s, order, least) for s in sets])],
                 ["doc_id", "n_shingles", "fingerprint", "sketch", "first"],
             )
 
     return outline
 
 
-def _whole(words: int, order: Order, least: Fraction) -> Callable:
-    """Per document: its set, and its first shingles under another order."""
+def _closer(words: int, order: Order, least: Fraction) -> Callable:
+    """Per document: a wide sketch of its set, and its first shingles under another order."""
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, words):
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), _lists([_prefix(s, order, least) for s in sets])],
-                ["doc_id", "n_shingles", "members", "first"],
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), _lists([_sketch(s, WIDE_SKETCH) for s in sets]), _lists([_prefix(s, order, least) for s in sets])],
+                ["doc_id", "n_shingles", "sketch", "first"],
             )
 
+    return closer
+
+
+def _whole(words: int) -> Callable:
+    """Per document: its set."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _sets(batches, words):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "members"])
+
     return whole
 
 
@@ -169,15 +180,23 @@ def _alike(pairs: DataFrame, outline: DataFrame, least: Fraction) -> DataFrame:
     return _beside(pairs, outline, "n_shingles", "sketch").where(enough).select("a", "b").distinct()
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, whole: Callable, least: Fraction, work: Workspace) -> DataFrame:
-    """The pairs (a, b) that are similar enough: the second order first, then whole sets.
+def _similar(pairs: DataFrame, texts: DataFrame, words: int, order: Order, least: Fraction, work: Workspace) -> DataFrame:
+    """The pairs (a, b) that are similar enough: another order and wide sketches first, then whole sets.
 
-    Only documents that stand in a pair have their sets built.
+    Whole sets take more room than the texts, so only documents of pairs that may still be similar
+    have theirs built.
     """
     num, den = least.numerator, least.denominator
-    inside = _sent(work.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "inside"))
-    sets = work.store(texts.join(inside, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, n_shingles long, members binary, first array<long>"), "sets")
-    met = work.store(_beside(pairs, sets, "first").where(F.arrays_overlap("first_a", "first_b")).select("a", "b").distinct(), "met")
+
+    def standing_in(pairs: DataFrame) -> DataFrame:
+        inside = work.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "inside")
+        return texts.join(_sent(inside), "doc_id", "left_semi")
+
+    near = work.store(standing_in(pairs).mapInArrow(_closer(words, order, least), "doc_id long, n_shingles long, sketch array<long>, first array<long>"), "near")
+    apart = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (sum, bits) -> sum + bits)"
+    enough = F.arrays_overlap("first_a", "first_b") & F.expr(f"{den + num} * {apart} <= {den - num} * (n_shingles_a + n_shingles_b)")
+    met = work.store(_beside(pairs, near, "n_shingles", "sketch", "first").where(enough).select("a", "b").distinct(), "met")
+    sets = work.store(standing_in(met).mapInArrow(_whole(words), "doc_id long, n_shingles long, members binary"), "sets")
     shared = _beside(met, sets, "n_shingles", "members").withColumn("shared", _shared("members_a", "members_b"))
     return shared.where(F.expr(f"{den} * shared >= {num} * (n_shingles_a + n_shingles_b - shared)")).select("a", "b")
 
@@ -233,11 +252,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     met = postings.groupBy("shingle").agg(*lengths).where(f"docs > 2 or (docs = 2 and {den + num} * rest >= {num} * sizes)").select("shingle")
     lists = work.store(postings.join(met, "shingle").select("shingle", "doc_id", "n", "at").distinct(), "lists")
 
-    whole = _whole(words, Order(common, 4), least)
+    other = Order(common, 4)
     here = _unsettled(lists, None)
     centre = here.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "n", "at", "component"), F.struct("at", "doc_id")).alias("other"))
     compared = work.store(_alike(_met(here, centre.select("shingle", "other.*"), least), named, least), "compared")
-    links = copies.union(work.store(_similar(compared, texts, whole, least, work), "similar"))
+    links = copies.union(work.store(_similar(compared, texts, words, other, least, work), "similar"))
     groups = work.store(connected_components(links, work), "groups")
 
     sketches = distinct.select("doc_id", F.col("n_shingles").alias("n"), "sketch").distinct()
@@ -247,7 +266,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", fre
     outside = here.join(largest, "shingle").where("component <> largest").drop("largest")
     rest = _met(here, outside, least, sketched=True).join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
     rest = work.store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
-    links = links.union(work.store(_similar(rest, texts, whole, least, work), "similar"))
+    links = links.union(work.store(_similar(rest, texts, words, other, least, work), "similar"))
     groups = connected_components(links, work).select(F.col("id").alias("doc_id"), "component")
     rows = outline.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     return work.finish(rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

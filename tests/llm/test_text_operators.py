@@ -20,6 +20,7 @@ from tenderlake.llm.packing import pack_by_length
 from tenderlake.llm.quality import judge_quality
 from tenderlake.llm.spans import mask_spans
 from tenderlake.llm.substring_dedup import repeated_passages
+from tenderlake.llm.tables import Workspace
 from tenderlake.llm.token_rollup import TokenLedger
 from tenderlake.llm.tokens import VOCABULARY
 from tenderlake.session import fresh_path
@@ -60,6 +61,27 @@ def test_similar_documents_match_brute_force(make_docs, prose):
     assert jaccard_groups(make_docs([])).count() == 0
 
 
+def test_whole_sets_are_built_only_for_documents_that_may_be_similar(make_docs, prose, monkeypatch):
+    texts = []
+    for family in range(12):
+        base = [f"{w}{family}" for w in prose(family, 1500)]
+        changed = [f"new{i}" if i % 16 == 0 else w for i, w in enumerate(base)]
+        near = [f"new{i}" if i % 200 == 0 else w for i, w in enumerate(base)]
+        texts += [" ".join(base), " ".join(near if family == 0 else changed)]
+    stored = {}
+    store = Workspace.store
+
+    def kept(work, rows, name):
+        out = store(work, rows, name)
+        stored[name] = stored.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(Workspace, "store", kept)
+    groups = {r.doc_id: r.component_id for r in jaccard_groups(make_docs(texts), frequent=0).collect()}
+    assert groups == {i: 0 if i == 1 else i for i in range(24)}
+    assert stored["compared"] > 6 and stored["sets"] == 2
+
+
 def test_rows_that_repeat_an_id_are_judged_by_their_own_text(make_docs, spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     docs = make_docs([one, one, two, three, three, None, None], ids=[1, 2, 2, 3, 3, None, None])
