@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of tables, and
 returns documents; the last returns token sequences. A job that loses executors, or is stopped,
-repeats one stage at most.
+repeats one stage at most. Stages that read texts in Python set the session to small batches, as
+executors still hold the memory of the stages before.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from tenderlake.llm.packing import pack_by_length
 from tenderlake.llm.quality import judge_quality
 from tenderlake.llm.secret_scan import secrets
 from tenderlake.llm.spans import mask_spans
-from tenderlake.llm.tables import stored
+from tenderlake.llm.tables import hand_over_few_texts, stored
 from tenderlake.session import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of poor quality."""
+    hand_over_few_texts(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return judge_quality(docs, labels, whole=True).where("keep").select("document.*")
 
@@ -31,6 +33,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows that repeat a doc_id are compared each by its own text; of equal rows, one stays. Rows
     without a doc_id all stay.
     """
+    hand_over_few_texts(spark)
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
     key = F.when(F.col("repeated"), F.xxhash64("document")).otherwise(F.col("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("document")).join(repeated, "doc_id", "left").select(key.alias("key"), "document")
@@ -41,6 +44,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by its kind in brackets."""
+    hand_over_few_texts(spark)
     masked = mask_spans(docs, secrets)
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
@@ -52,6 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into token sequences whose lengths are powers of two."""
+    hand_over_few_texts(spark)
     return pack_by_length(docs)
 
 

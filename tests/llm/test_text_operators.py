@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_one_of_similar
+from corpus_pipeline import STAGES, keep_one_of_similar
 from tenderlake.llm import pii, secret_scan
 from tenderlake.llm.jaccard_join import jaccard_groups
 from tenderlake.llm.mixing import mix_sources, mixed_documents
@@ -20,7 +20,7 @@ from tenderlake.llm.packing import pack_by_length
 from tenderlake.llm.quality import judge_quality
 from tenderlake.llm.spans import mask_spans
 from tenderlake.llm.substring_dedup import repeated_passages
-from tenderlake.llm.tables import Workspace
+from tenderlake.llm.tables import BATCH_ROWS, TEXT_ROWS, Workspace
 from tenderlake.llm.token_rollup import TokenLedger
 from tenderlake.llm.tokens import VOCABULARY
 from tenderlake.session import fresh_path
@@ -82,6 +82,17 @@ def test_whole_sets_are_built_only_for_documents_that_may_be_similar(make_docs,
     assert stored["compared"] > 6 and stored["sets"] == 2
 
 
+@pytest.mark.parametrize("name", ["secret scan", "packing"])
+def test_stages_hand_few_texts_to_python_at_once(make_docs, spark, name):
+    before = spark.conf.get(BATCH_ROWS)
+    try:
+        spark.conf.set(BATCH_ROWS, "10000")
+        assert dict(STAGES)[name](spark, make_docs(["some text"] * 3), "").count() >= 3
+        assert int(spark.conf.get(BATCH_ROWS)) == TEXT_ROWS
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def test_rows_that_repeat_an_id_are_judged_by_their_own_text(make_docs, spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     docs = make_docs([one, one, two, three, three, None, None], ids=[1, 2, 2, 3, 3, None, None])
