@@ -132,6 +132,17 @@ def test_passage_whose_parts_stand_in_earlier_documents(make_docs, prose):
     assert [(r.doc_id, r.first_word, r.end_word, r.other_id, r.other_first) for r in rows] == [(3, 40, 100, 2, 40)]
 
 
+@pytest.mark.parametrize("phrase", [["so"], ["so", "on"]])
+def test_a_phrase_written_over_and_over_is_covered_by_few_passages(make_docs, prose, phrase):
+    own = lambda i: [f"{w}{i}" for w in prose(500 + i, 40)]
+    texts = [" ".join(own(i) + phrase * (words // len(phrase))) for i, words in enumerate([80, 500, 500])]
+    rows = repeated_passages(make_docs(texts)).where("not original").collect()
+    for doc in (1, 2):
+        found = [r for r in rows if r.doc_id == doc]
+        assert {w for r in found for w in range(r.first_word, r.end_word)} == set(range(40, 540))
+        assert len(found) < 30  # each of the 450 places with 50 words ahead would be a passage
+
+
 def test_quality_on_held_out_labels(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1").select("doc_id", F.col("quality").alias("label")), "doc_id")
